@@ -198,3 +198,189 @@ def ingest_request_log(spark: SparkSession, root: str) -> DataFrame:
     typed = out.write("requests", requests.ingest(s.request_log, s.members))
     out.write("quarantine", typed.filter(F.col("status") != "OK"))
     return typed
+
+
+# ---------------------------------------------------------------- changes
+
+# Namespace of the document library and member tokens (version 5 UUIDs).
+LIBRARY_NAMESPACE = "9d3c51e2-4a7f-4c88-b1e6-0f2a7c5d8e13"
+
+
+def _publish(
+    spark: SparkSession,
+    job: str,
+    changed: dict[str, DataFrame],
+    result_key: str = "result",
+    out: Outputs | None = None,
+) -> DataFrame:
+    """Write every changed table and the result to one fresh folder; return the result."""
+    out = out or Outputs(spark, job)
+    written = {}
+    for name, df in changed.items():
+        if name == result_key:
+            continue
+        written[name] = out.write(name, df)
+    return out.write(result_key, changed[result_key])
+
+
+def cart_line_lookup(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import cart_requests
+
+    s = _store(spark, root)
+    return cart_requests.cart_line_lookup(s.request_log, s.members, s.baskets, s.basket_lines)
+
+
+def cart_add_once(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import cart_requests
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "cart_add_once",
+        cart_requests.cart_add_once(s.request_log, s.members, s.baskets, s.basket_lines),
+    )
+
+
+def apply_cart_requests(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import cart_requests
+
+    s = _store(spark, root)
+    out = Outputs(spark, "apply_cart_requests")
+    changed = cart_requests.apply_cart_requests(
+        s.request_log, s.members, s.baskets, s.basket_lines, s.films, persist=out.write
+    )
+    return _publish(spark, "apply_cart_requests", changed, out=out)
+
+
+def adjust_balances(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import accounts
+
+    s = _store(spark, root)
+    return _publish(spark, "adjust_balances", accounts.adjust_balances(s.request_log, s.members))
+
+
+def apply_credit_requests(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import accounts
+
+    s = _store(spark, root)
+    return _publish(spark, "apply_credit_requests", accounts.apply_credit_requests(s.request_log, s.members))
+
+
+def set_discounts(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import accounts
+
+    s = _store(spark, root)
+    return _publish(spark, "set_discounts", accounts.set_discounts(s.request_log, s.members))
+
+
+def register_users(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE) -> DataFrame:
+    from reelhouse.operators import accounts
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "register_users",
+        accounts.register_users(s.request_log, s.members, s.baskets, s.purchases, namespace),
+    )
+
+
+def patch_users(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import accounts
+
+    s = _store(spark, root)
+    return _publish(spark, "patch_users", accounts.patch_users(s.request_log, s.members))
+
+
+def close_accounts(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import accounts
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "close_accounts",
+        accounts.close_accounts(
+            s.request_log, s.members, s.baskets, s.basket_lines, s.purchases, s.film_ratings
+        ),
+    )
+
+
+def add_movies(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import movie_admin
+
+    s = _store(spark, root)
+    return _publish(spark, "add_movies", movie_admin.add_movies(s.request_log, s.members, s.films))
+
+
+def patch_movies(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import movie_admin
+
+    s = _store(spark, root)
+    return _publish(spark, "patch_movies", movie_admin.patch_movies(s.request_log, s.members, s.films))
+
+
+def retire_movies(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import movie_admin
+
+    s = _store(spark, root)
+    changed = movie_admin.retire_movies(
+        s.request_log, s.members, s.films, s.basket_lines, s.purchase_lines, s.film_cast, s.film_ratings
+    )
+    changed.pop("acted")
+    return _publish(spark, "retire_movies", changed)
+
+
+def apply_rating_requests(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "apply_rating_requests",
+        ratings.apply_rating_requests(s.request_log, s.members, s.films, s.film_ratings),
+    )
+
+
+def run_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import checkout
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "run_checkouts",
+        checkout.run_checkouts(s.request_log, s.members, s.baskets, s.basket_lines, s.films, s.purchases),
+    )
+
+
+def apply_payment_requests(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import checkout
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "apply_payment_requests",
+        checkout.apply_payment_requests(s.request_log, s.purchases, s.members, s.baskets, s.basket_lines),
+    )
+
+
+def purge_country(spark: SparkSession, root: str, country: str = "veloria") -> DataFrame:
+    from reelhouse.operators import deletion
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "purge_country",
+        deletion.purge_country(
+            s.members, s.baskets, s.basket_lines, s.purchases, s.purchase_lines, s.film_ratings, s.films, country
+        ),
+    )
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import deletion
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "cascade_delete",
+        deletion.cascade_delete(
+            s.members, s.baskets, s.basket_lines, s.purchases, s.purchase_lines, s.film_ratings, s.library_files
+        ),
+    )

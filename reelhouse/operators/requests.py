@@ -81,12 +81,13 @@ def quantity(body: Column) -> Column:
 
     Missing, JSON null or a NULL body mean 1; a JSON integer or text of an
     optional sign and digits (outer spaces allowed) gives its value; anything
-    else, or a value below 1, is invalid.
+    else, a value below 1, or a body that is not a JSON object, is invalid.
     """
     doc = B.parse(body)
     q = B.field(doc, "quantity")
     value = (
-        F.when(body.isNull() | q.isNull() | F.is_variant_null(q), F.lit(1).cast("bigint"))
+        F.when(body.isNotNull() & ~B.is_object(doc), F.lit(None).cast("bigint"))
+        .when(body.isNull() | q.isNull() | F.is_variant_null(q), F.lit(1).cast("bigint"))
         .when(B.is_integer(q), B.as_long(q))
         .when(B.is_text(q), B.text_int(B.as_text(q)))
     )
