@@ -384,3 +384,61 @@ def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
             s.members, s.baskets, s.basket_lines, s.purchases, s.purchase_lines, s.film_ratings, s.library_files
         ),
     )
+
+
+# ---------------------------------------------------------------- documents
+
+
+def issue_share_grants(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE) -> DataFrame:
+    from reelhouse.operators import documents
+
+    s = _store(spark, root)
+    return documents.issue_share_grants(s.file_requests, s.library_files, namespace)
+
+
+def verify_share_grants(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE) -> DataFrame:
+    from reelhouse.operators import documents
+
+    s = _store(spark, root)
+    return documents.verify_share_grants(s.file_requests, s.library_files, namespace)
+
+
+def audit_file_reads(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE) -> DataFrame:
+    from reelhouse.operators import documents
+
+    s = _store(spark, root)
+    return documents.audit_file_reads(s.file_requests, s.library_files, namespace)
+
+
+def list_file_requests(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE) -> DataFrame:
+    from reelhouse.operators import documents
+
+    s = _store(spark, root)
+    return documents.list_file_requests(s.file_requests, s.library_files, namespace)
+
+
+def apply_file_requests(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE) -> DataFrame:
+    from reelhouse.operators import documents
+
+    s = _store(spark, root)
+    return _publish(
+        spark, "apply_file_requests", documents.apply_file_requests(s.file_requests, s.library_files, namespace)
+    )
+
+
+def export_libraries_tsv(spark: SparkSession, root: str) -> DataFrame:
+    """Write every owner's library as tab-separated text and read the folder back."""
+    from reelhouse.sources import tsv
+
+    s = _store(spark, root)
+    out = Outputs(spark, "export_libraries_tsv")
+    tsv.write_libraries(s.library_files, out.table_path("libraries"))
+    return tsv.read_libraries(spark, out.table_path("libraries"))
+
+
+def load_store_tables(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.sources.store import load_store_tables as load
+
+    tune(spark)
+    out = Outputs(spark, "load_store_tables")
+    return out.write("report", load(spark, root, out.path))
