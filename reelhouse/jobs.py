@@ -442,3 +442,83 @@ def load_store_tables(spark: SparkSession, root: str) -> DataFrame:
     tune(spark)
     out = Outputs(spark, "load_store_tables")
     return out.write("report", load(spark, root, out.path))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _request_source(spark: SparkSession, root: str):
+    from reelhouse.streaming import jobs as S
+
+    return S.request_stream(spark, root, pattern="request_log.parquet")
+
+
+def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the request log as a stream, stop, restart, and return the typed table."""
+    from reelhouse.streaming import jobs as S
+
+    s = _store(spark, root)
+    out = Outputs(spark, "stream_request_ingest")
+    for _ in range(2):  # the second run resumes from the checkpoint and adds nothing twice
+        S.run_ingest(_request_source(spark, root), s.members, out.table_path("requests"), out.table_path("_checkpoint"))
+    return spark.read.parquet(out.table_path("requests"))
+
+
+def stream_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.streaming import jobs as S
+
+    s = _store(spark, root)
+    out = Outputs(spark, "stream_rating_stats")
+    for _ in range(2):
+        S.run_rating_stats(
+            _request_source(spark, root),
+            s.members,
+            s.films,
+            s.film_ratings,
+            out.table_path("stats"),
+            out.table_path("_checkpoint"),
+        )
+    return S.rating_stats_result(spark, out.table_path("stats"))
+
+
+def stream_cart_state(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.streaming import jobs as S
+
+    s = _store(spark, root)
+    out = Outputs(spark, "stream_cart_state")
+    for _ in range(2):
+        S.run_cart_state(
+            _request_source(spark, root),
+            s.members,
+            s.baskets,
+            s.basket_lines,
+            s.films,
+            out.table_path("outcomes"),
+            out.table_path("_checkpoint"),
+        )
+    changes = S.stock_changes(spark, out.table_path("outcomes"))
+    films = s.films.join(changes, "movie_id", "left").select(
+        *[
+            (F.col("stock") - F.coalesce(F.col("delta"), F.lit(0))).cast("int").alias("stock")
+            if c == "stock"
+            else F.col(c)
+            for c in catalog.FILM_COLUMNS
+        ]
+    )
+    out.write("films", films)
+    return out.write("basket_lines", S.cart_state_result(spark, out.table_path("outcomes"), s.basket_lines))
+
+
+def stream_settlements(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.streaming import jobs as S
+
+    s = _store(spark, root)
+    out = Outputs(spark, "stream_settlements")
+    for _ in range(2):
+        S.run_settlements(
+            _request_source(spark, root), s.purchases, out.table_path("settled"), out.table_path("_checkpoint")
+        )
+    changed = S.settlements_result(
+        spark, out.table_path("settled"), s.purchases, s.members, s.baskets, s.basket_lines
+    )
+    return _publish(spark, "stream_settlements", changed, out=out)
