@@ -522,3 +522,55 @@ def stream_settlements(spark: SparkSession, root: str) -> DataFrame:
         spark, out.table_path("settled"), s.purchases, s.members, s.baskets, s.basket_lines
     )
     return _publish(spark, "stream_settlements", changed, out=out)
+
+
+# ---------------------------------------------------------------- request-order plans
+
+
+def apply_movie_admin_requests(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.plans import admin
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "apply_movie_admin_requests",
+        admin.apply_movie_admin_requests(
+            s.request_log, s.members, s.films, s.film_cast, s.film_ratings, s.basket_lines, s.purchase_lines
+        ),
+    )
+
+
+def apply_member_admin_requests(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE) -> DataFrame:
+    from reelhouse.plans import admin
+
+    s = _store(spark, root)
+    return _publish(
+        spark,
+        "apply_member_admin_requests",
+        admin.apply_member_admin_requests(
+            s.request_log, s.members, s.baskets, s.basket_lines, s.purchases, s.film_ratings, namespace
+        ),
+    )
+
+
+def daily_store_batch(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE, day=None) -> DataFrame:
+    """Run the request log (or one day of it) through every store job and publish the tables."""
+    from reelhouse.plans import daily
+
+    s = _store(spark, root)
+    out = Outputs(spark, "daily_store_batch")
+    report = daily.daily_store_batch(spark, _store_tables(s), s.request_log, out, namespace, day)
+    return out.write("report", report)
+
+
+def replay_cart_log_with_checkouts(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.plans import replay
+
+    s = _store(spark, root)
+    out = Outputs(spark, "replay_cart_log_with_checkouts")
+    return out.write(
+        "outcomes",
+        replay.replay_cart_log_with_checkouts(
+            s.request_log, s.members, s.films, s.baskets, s.basket_lines, s.purchases
+        ),
+    )
