@@ -574,3 +574,14 @@ def replay_cart_log_with_checkouts(spark: SparkSession, root: str) -> DataFrame:
             s.request_log, s.members, s.films, s.baskets, s.basket_lines, s.purchases
         ),
     )
+
+
+def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
+    from reelhouse.operators import search_requests
+
+    s = _store(spark, root)
+    out = Outputs(spark, "answer_search_requests")
+    return out.write(
+        "answers",
+        search_requests.answer_search_requests(s.request_log, s.films, s.film_cast, s.performers),
+    )
