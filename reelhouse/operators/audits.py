@@ -137,7 +137,7 @@ def movie_reference_counts(
     )
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 
 RECONCILE_STOCK_SQL = """
 SELECT f.movie_id, CAST(coalesce(f.stock, 0) AS INTEGER) AS stock,

@@ -186,7 +186,7 @@ def most_cast_performers(film_cast: DataFrame, performers: DataFrame, k: int = 2
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) stating
+# Expected-result SQL (DuckDB dialect, tables registered under their names) stating
 # what the catalogue queries return with their default parameters.
 
 AVAILABLE_MOVIES_SQL = """

@@ -93,7 +93,7 @@ def orders_as_json(purchases: DataFrame, purchase_lines: DataFrame, films: DataF
     )
 
 
-# Reference SQL (DuckDB dialect) for the reports with their default parameters.
+# Expected-result SQL (DuckDB dialect) for the reports with their default parameters.
 
 SALES_REPORT_2024_VELORIA_SQL = """
 SELECT p.order_id, p.order_ts, p.total, m.name AS user_name

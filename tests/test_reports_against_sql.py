@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL run by DuckDB over the same tables."""
+"""Each report equals its expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -63,7 +63,7 @@ def duck(sf_small):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_query_matches_reference_sql(spark, sf_small, duck, job, sql):
+def test_query_matches_expected_sql(spark, sf_small, duck, job, sql):
     got = _rows(job(spark, sf_small).collect())
     want = _rows(duck.execute(sql).fetchall())
     assert got == want
