@@ -22,6 +22,35 @@ def tune(spark: SparkSession) -> None:
     for key, value in _RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    ship_package(spark)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of a local session.
+
+    Pandas-based steps pickle functions of this package by reference, so the
+    workers must be able to import it. Cluster deployments ship the package
+    with ``--py-files`` or install it; a local session gets a zip of it once.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or id(sc) in _SHIPPED:
+        return
+    import os
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "reelhouse.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
 
 
 def shared_root(spark: SparkSession) -> str:
