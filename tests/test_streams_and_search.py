@@ -147,3 +147,32 @@ def test_logged_searches_match_brute_force(spark):
         want = _brute_force(films_rows, cast_rows, perf_rows, b)
         assert sorted(got.get(i + 1, [])) == want, b
     assert 99 not in got
+
+
+def test_cart_stream_equals_batch_across_restart(spark, tmp_path):
+    from reelhouse.operators import cart_requests
+
+    members = frame(spark, "members", [member("u1", "t1"), member("u2", "t2")])
+    baskets = frame(spark, "baskets", [(1, "u1", None), (2, "u2", None)])
+    lines = frame(spark, "basket_lines", [(1, 10, None), (2, 11, 3)])
+    films = frame(spark, "films", [film(10), film(11), film(12, available=False)])
+    rows = [
+        request(1, "cart_add", "t1", movie_id=10, body={"quantity": 2}),
+        request(2, "cart_remove", "t1", movie_id=10, body={"quantity": 5}),
+        request(3, "cart_remove", "t2", movie_id=11, body={"quantity": "3"}),
+        request(4, "cart_add", "t2", movie_id=12),
+        request(5, "cart_add", "t1", movie_id=11, body={"quantity": "two"}),
+        request(6, "cart_remove", "t1", movie_id=10, body={"quantity": 3}),
+        request(7, "cart_add", "t2", movie_id=11),
+        request(3, "cart_remove", "t2", movie_id=11, body={"quantity": "3"}),
+        request(8, "cart_add", "nobody", movie_id=11),
+    ]
+    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _write_batches(spark, rows[:4], src)
+    S.run_cart_state(S.request_stream(spark, src, files_per_batch=1), members, baskets, lines, films, sink, ck)
+    _write_batches(spark, rows[4:], src)
+    S.run_cart_state(S.request_stream(spark, src, files_per_batch=1), members, baskets, lines, films, sink, ck)
+    streamed = {tuple(r) for r in S.cart_state_result(spark, sink, lines).collect()}
+    batch = cart_requests.apply_cart_requests(frame(spark, "request_log", rows), members, baskets, lines, films)
+    assert streamed == {tuple(r) for r in batch["basket_lines"].select("cart_id", "movie_id", "quantity").collect()}
+    assert streamed == {(2, 11, 1)}
