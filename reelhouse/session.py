@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import re
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,11 @@ def tune(spark: SparkSession) -> None:
 _SHIPPED: set[int] = set()
 
 
+def is_one_process(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, where driver and executors share every folder."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of a local session.
 
@@ -36,10 +44,8 @@ def ship_package(spark: SparkSession) -> None:
     with ``--py-files`` or install it; a local session gets a zip of it once.
     """
     sc = spark.sparkContext
-    if not sc.master.startswith("local") or id(sc) in _SHIPPED:
+    if not is_one_process(spark) or id(sc) in _SHIPPED:
         return
-    import os
-    import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "reelhouse.zip")
@@ -66,7 +72,7 @@ def shared_root(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_one_process(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
             )
