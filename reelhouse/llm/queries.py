@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import quality_rules, source_mix, token_count, web_archive
+from reelhouse.llm import decontamination, line_templates, quality_rules, source_mix, token_count, web_archive
 from reelhouse.session import Outputs, tune
 
 
@@ -44,3 +44,14 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     web_archive.deduplicate(spark, out.table_path("fetched"), out.table_path("deduplicated"))
     headers = out.write("headers", web_archive.read_archive(spark, out.table_path("deduplicated"), with_payload=False))
     return web_archive.resolve(headers)
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the item and the alignment score."""
+    return decontamination.find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that recur across documents."""
+    docs = _read(spark, folder, "documents").select("doc_id", "text")
+    return line_templates.drop_recurring(docs).select("doc_id", "n_lines", "n_dropped", "text")
