@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import decontamination, line_templates, quality_rules, source_mix, token_count, web_archive
+from reelhouse.llm import decontamination, line_templates, near_duplicates, quality_rules, source_mix, token_count, web_archive
 from reelhouse.session import Outputs, tune
 
 
@@ -55,3 +55,8 @@ def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")
     return line_templates.drop_recurring(docs).select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document."""
+    return near_duplicates.link_documents(_read(spark, folder, "documents"))
