@@ -22,7 +22,7 @@ BLANKS = " \t\n\x0b\x0c\r"
 
 def _masked(line: Column) -> Column:
     """The line with every token that holds a digit as a field."""
-    return F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
 
 
 def _masked_lines(docs: DataFrame) -> DataFrame:

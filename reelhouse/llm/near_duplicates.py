@@ -28,6 +28,10 @@ from reelhouse.session import Outputs
 WIDTH = 5
 COMMON = 1 << 17  # most repeated shingles, whose counts set the order; the order affects speed, never results
 COMPARISON = 20  # cost of comparing two sets, in list entries
+SKETCH = 64  # smallest shingles of a set, for a first look at a pair
+#: Share of common shingles in the joint sketch below which a pair isn't compared in full. A pair at
+#: the usual limit of 0.75 lies 6.5 standard deviations above it: fewer than one in 10^10 is lower.
+GLIMPSE = 0.4
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -109,7 +113,7 @@ def list_keys(ordered: np.ndarray, similarity: float, light: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id``, ``set`` (its number), ``size`` and list ``keys`` of every document."""
+    """``doc_id``, ``set`` (its number), ``size``, list ``keys`` and ``sketch`` of every document."""
     shingles, counts, repeated_share = _common_shingles(docs)
     light = largest_light_set(repeated_share, similarity)
     shared = docs.sparkSession.sparkContext.broadcast((shingles, counts))
@@ -117,9 +121,10 @@ def _signatures(docs: DataFrame, similarity: float) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, documents = shared.value
         for batch in batches:
-            ids, sizes, keys = [], [], []
+            ids, sizes, keys, sketches = [], [], [], []
             for found in shingle_sets(batch.column("text")):
                 ids.append(set_id(found))
+                sketches.append((found[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
                 sizes.append(len(found))
                 if len(common) and len(found):
                     at = np.minimum(np.searchsorted(common, found), len(common) - 1)
@@ -127,42 +132,40 @@ def _signatures(docs: DataFrame, similarity: float) -> DataFrame:
                 keys.append((list_keys(found, similarity, light) >> np.uint64(32)).astype(np.uint32).view(np.int32))
             offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else np.empty(0, np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists], ["doc_id", "set", "size", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(sketches, pa.binary())], ["doc_id", "set", "size", "keys", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, set bigint, size bigint, keys array<int>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, set bigint, size bigint, keys array<int>, sketch binary")
 
 
-def _neighbours(signatures: DataFrame, partitions: int) -> DataFrame:
-    """Entries of lists that hold several sets, each with the set before it (``near``) where that is close enough in size.
+def _neighbours(entries: DataFrame, partitions: int) -> DataFrame:
+    """Entries (``key``, ``place``, ``set``) of lists that hold several sets, each with the one before it as ``near``.
 
-    Entries are dealt out by ranges of key, size and set, so a long list spreads
+    Entries are dealt out by ranges of key, place and set, so a long list spreads
     over many tasks. The first and last entry of a task are always kept, as their
     lists may go on elsewhere.
     """
-    entries = signatures.select(F.explode("keys").alias("key"), "size", "set")
+    names = ["key", "place", "set"]
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        names = ["key", "size", "set"]
-        first_key = None
+        held = first_key = None
         for batch in batches:
             now = [batch.column(c).to_numpy() for c in names]
             if held is not None:
                 now = [np.concatenate([h, c]) for h, c in zip(held, now)]
-            key, size, ids = now
+            key, place, ids = now
             if not len(key):
                 continue
             first_key = key[0] if first_key is None else first_key
             new = np.concatenate([[True], (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])])  # equal sets count once
-            key, size, ids = key[new], size[new], ids[new]
-            held = [key[-1:], size[-1:], ids[-1:]]  # seen again as the first of the next batch
+            key, place, ids = key[new], place[new], ids[new]
+            held = [key[-1:], place[-1:], ids[-1:]]  # seen again as the first of the next batch
             follows = np.concatenate([[False], key[1:] == key[:-1]])
             shared = follows | np.concatenate([follows[1:], [True]]) | (key == first_key)
             near = pa.array(np.concatenate([[0], ids[:-1]]), mask=~follows)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(size), pa.array(ids), near], [*names, "near"]).filter(pa.array(shared))
+            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place), pa.array(ids), near], [*names, "near"]).filter(pa.array(shared))
 
-    dealt = entries.repartitionByRange(partitions, "key", "size", "set").sortWithinPartitions("key", "size", "set")
-    return dealt.mapInArrow(pair, "key int, size bigint, set bigint, near bigint")
+    dealt = entries.select(names).repartitionByRange(partitions, *names).sortWithinPartitions(*names)
+    return dealt.mapInArrow(pair, "key int, place bigint, set bigint, near bigint")
 
 
 def connect(edges: DataFrame, out: Outputs, name: str) -> DataFrame:
@@ -186,14 +189,34 @@ def connect(edges: DataFrame, out: Outputs, name: str) -> DataFrame:
         labels = labels.drop("moved")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of sets (``a``, ``b``) whose Jaccard similarity reaches the limit, compared in full.
+def _worth_comparing(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``a``, ``b`` whose sizes and sketches allow the similarity."""
+
+    def glimpse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("a_sketch"), batch.column("b_sketch")):
+                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)])
+                both.sort()
+                twice = both[1:] == both[:-1]
+                distinct = np.cumsum(np.concatenate([[True], ~twice]))
+                seen = min(SKETCH, int(distinct[-1]))
+                keep.append(int(twice[distinct[1:] <= seen].sum()) >= GLIMPSE / 0.75 * similarity * seen)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    side = lambda name: sets.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
+    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size"))
+    return sized.select("a", "b", "a_sketch", "b_sketch").mapInArrow(glimpse, "a bigint, b bigint")
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs of sets whose Jaccard similarity reaches the limit, compared in full.
 
     Each set is made again from one of its documents; 32 bits of each shingle travel.
     """
     share = round(similarity * 100)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def remake(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = shingle_sets(batch.column("text"))
             packed = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in found]
@@ -210,8 +233,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarit
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    holders = signatures.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(needed, "set", "left_semi").select("doc_id").distinct()
-    found = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").mapInArrow(sets, "set bigint, size bigint, shingles binary").dropDuplicates(["set"])
+    holders = sets.join(needed, "set", "left_semi").select("doc_id").distinct()
+    found = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").mapInArrow(remake, "set bigint, size bigint, shingles binary").dropDuplicates(["set"])
     side = lambda name: found.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_shingles"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_size", "b_size", "a_shingles", "b_shingles").mapInArrow(compare, "a bigint, b bigint")
 
@@ -227,24 +250,42 @@ def link_documents(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     spark = docs.sparkSession
     out = Outputs(spark, "near")
     signatures = out.write("signatures", _signatures(docs, similarity))
+    sets = out.write("sets", signatures.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), signatures.rdd.getNumPartitions())
-    entries = out.write("entries", _neighbours(signatures, partitions))
-    close = lambda a, b: F.least(a, b) >= similarity * F.greatest(a, b)
-    sizes = signatures.select(F.col("set").alias("near"), F.col("size").alias("near_size")).distinct()
-    nearby = entries.where("near is not null").select(F.col("near"), "set", "size").distinct().join(sizes, "near").where(close(F.col("size"), F.col("near_size")))
-    nearby = out.write("nearby", nearby.select(F.least("near", "set").alias("a"), F.greatest("near", "set").alias("b")).distinct())
-    edges = out.write("links", _similar(nearby, docs, signatures, similarity))
-
-    groups = connect(edges, out, "groups").withColumnRenamed("node", "set")
-    placed = out.write("placed", entries.select("key", "set", "size").distinct().join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
-    open_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    open_entries = out.write("open", placed.join(open_lists, "key", "left_semi"))
-    other = open_entries.select("key", F.col("set").alias("b"), F.col("size").alias("b_size"), F.col("component").alias("b_component"))
-    across = open_entries.withColumnRenamed("set", "a").join(other, "key").where((F.col("a") < F.col("b")) & (F.col("component") != F.col("b_component")) & close(F.col("size"), F.col("b_size")))
-    across = out.write("across", across.select("a", "b").distinct().join(nearby, ["a", "b"], "left_anti"))
-    edges = edges.union(out.write("late-links", _similar(across, docs, signatures, similarity)))
-
-    groups = connect(edges, out, "components").withColumnRenamed("node", "set")
+    tested = edges = None
+
+    def link(pairs: DataFrame, name: str) -> DataFrame:
+        """Compare new pairs and return the components of all links so far."""
+        nonlocal tested, edges
+        pairs = pairs.select(F.least("near", "set").alias("a"), F.greatest("near", "set").alias("b")).distinct()
+        pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = out.write(f"{name}-pairs", _worth_comparing(pairs, sets, similarity))
+        found = out.write(f"{name}-links", _similar(pairs, docs, sets, similarity))
+        tested, edges = (pairs, found) if tested is None else (tested.union(pairs), edges.union(found))
+        return connect(edges, out, name).withColumnRenamed("node", "set")
+
+    def still_open(entries: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+        """Entries, with components, of lists of three sets or more that hold several components; of two sets, both have met."""
+        placed = out.write(f"{name}-placed", entries.select("key", "set").distinct().join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
+        lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
+        return out.write(f"{name}-open", placed.join(lists.where("low < high and sets > 2").select("key"), "key", "left_semi"))
+
+    def apart(pairs: DataFrame, entries: DataFrame) -> DataFrame:
+        """Those pairs ``near``, ``set`` that lie in different components."""
+        component = entries.select("set", "component").distinct()
+        other = component.select(F.col("set").alias("near"), F.col("component").alias("near_component"))
+        return pairs.join(component, "set").join(other, "near").where("component != near_component")
+
+    entries = out.write("by-size", _neighbours(signatures.select(F.explode("keys").alias("key"), F.col("size").alias("place"), "set"), partitions))
+    groups = link(entries.where("near is not null"), "size")
+    # Another order in every list: a set that its first neighbours missed meets others in each of its lists.
+    entries = still_open(entries, groups, "shuffled")
+    near = out.write("by-chance", _neighbours(entries.select("key", F.xxhash64("key", "set").alias("place"), "set"), partitions)).where("near is not null")
+    groups = link(apart(near.select("near", "set").distinct(), entries), "chance")
+    entries = still_open(entries, groups, "rest")
+    other = entries.select("key", F.col("set").alias("near"), F.col("component").alias("near_component"))
+    groups = link(entries.join(other, "key").where((F.col("set") < F.col("near")) & (F.col("component") != F.col("near_component"))), "rest")
+
     grouped = out.write("grouped", signatures.select("doc_id", "set", "size").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
     first = out.write("first", grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("first_id")))
     named = grouped.join(first, "component", "left")
