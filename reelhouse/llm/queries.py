@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import decontamination, line_templates, near_duplicates, quality_rules, source_mix, token_count, web_archive
+from reelhouse.llm import decontamination, language_model, line_templates, main_text, near_duplicates, quality_rules, source_mix, token_count, web_archive
 from reelhouse.session import Outputs, tune
 
 
@@ -32,8 +32,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Token count of every document. tokenizer: path of a byte-level BPE file; by default the one in TOKENIZER_DIR."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    with open(path, encoding="utf-8") as file:
+    with open(_tokenizer(tokenizer), encoding="utf-8") as file:
         return token_count.count_tokens(_read(spark, folder, "documents"), file.read())
 
 
@@ -60,3 +59,18 @@ def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate group of every document."""
     return near_duplicates.link_documents(_read(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract(_read(spark, folder, "pages"))
+
+
+def score_with_language_model(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Log10 probability of every document. tokenizer: path of a byte-level vocabulary; by default the one in TOKENIZER_DIR."""
+    with open(_tokenizer(tokenizer), encoding="utf-8") as file:
+        return language_model.score_documents(_read(spark, folder, "documents"), file.read())
+
+
+def _tokenizer(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
