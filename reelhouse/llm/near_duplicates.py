@@ -74,7 +74,7 @@ def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     counted = docs.select("text").mapInArrow(repeated, "shingle bigint, documents bigint, of bigint").groupBy("shingle").agg(F.sum("documents").alias("documents"), F.sum("of").alias("of"))
     counted = Outputs(docs.sparkSession, "near").write("common", counted)
     documents, of = counted.agg(F.sum("documents"), F.sum("of")).first()
-    top = counted.where("documents > 0").orderBy(F.desc("documents"), "shingle").limit(COMMON).toPandas()
+    top = w.most_frequent(counted.select("shingle", "documents"), "documents", COMMON)
     shingles, counts = top["shingle"].to_numpy(np.int64).view(np.uint64), top["documents"].to_numpy(np.int64)
     order = np.argsort(shingles)
     return shingles[order], counts[order], (documents or 0) / max(1, of or 0)

@@ -141,15 +141,15 @@ def mixed_text(docs: DataFrame, plan: DataFrame) -> DataFrame:
     White space after each word is kept. A document's text is split once, however
     many stretches it gives.
     """
+    piece = F.when(F.col("position").isNotNull(), F.struct("position", "first_word", "n_words"))
     played = (
-        plan.where("position is not null")
-        .select("doc_id", "text_hash", F.col("place").alias("of"), F.struct("position", "first_word", "n_words").alias("piece"))
-        .groupBy("doc_id", "text_hash", "of").agg(F.collect_list("piece").alias("pieces"))
-        .groupBy("doc_id", "text_hash").agg(F.first("pieces").alias("pieces"))
+        plan.groupBy(F.col("doc_id").alias("played_id"), F.col("text_hash").alias("played_hash"))
+        .agg(F.collect_list(piece).alias("pieces"), F.size(F.collect_set("place")).alias("rows")).where(F.size("pieces") > 0)
     )
-    played = played.select(F.col("doc_id").alias("played_id"), F.col("text_hash").alias("played_hash"), "pieces")
     rows = docs.select(F.struct("*").alias("doc")).join(
         played, F.col("doc.doc_id").eqNullSafe(F.col("played_id")) & (F.xxhash64("doc.text") == F.col("played_hash")))
+    # Of rows that repeat id and text, one plays what the plan gives to all of them.
+    rows = rows.where("rows = 1").unionByName(rows.where("rows > 1").dropDuplicates(["played_id", "played_hash"]))
     words = F.regexp_extract_all(F.col("doc.text"), F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
     cut = rows.select("doc", "pieces", words.alias("words")).select("doc", F.explode(F.transform(
         "pieces", lambda p: F.struct(p["position"].alias("position"), F.array_join(F.slice("words", (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), "").alias("text")))).alias("piece"))

@@ -13,6 +13,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PUNCTUATION = ".,;:!?\"'()[]"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -74,3 +76,19 @@ def n_grams(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         found = found * _STEP + words[k:k + size]
     return mix(found)
+
+
+def most_frequent(counts: DataFrame, number: str, limit: int) -> pd.DataFrame:
+    """Rows with the highest ``number``, at most ``limit`` in all.
+
+    A histogram of a few hundred steps tells down to which number they fit, so no
+    task sends the driver more than its share of them.
+    """
+    step = F.floor(F.log2(number) * 8)
+    lowest, rows = float("inf"), 0
+    for level, n in sorted(counts.where(F.col(number) > 0).groupBy(step).count().collect(), reverse=True):
+        rows += n
+        if rows > limit:
+            break
+        lowest = level
+    return counts.where((F.col(number) > 0) & (step >= F.lit(lowest))).toPandas()
