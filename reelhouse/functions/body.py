@@ -14,8 +14,15 @@ _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def parse(body: Column) -> Column:
-    """VARIANT of the body, NULL when the body is NULL or not valid JSON."""
-    return F.try_parse_json(body)
+    """VARIANT of the body, NULL when the body is NULL or not valid JSON.
+
+    The parser stops at the end of the first value and ignores what follows.
+    Inside an array and inside an object, anything after the value is an error in
+    at least one of the two.
+    """
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit("}")))
+    return F.when(element.isNotNull(), F.variant_get(member, "$.value", "variant"))
 
 
 def is_object(doc: Column) -> Column:
@@ -74,7 +81,7 @@ def as_long(value: Column) -> Column:
 
 def as_cents(value: Column, precision: int = 20) -> Column:
     """A JSON number rounded half up to cents; NULL when it does not fit."""
-    exact = F.try_variant_get(value, "$", "decimal(38,10)")
+    exact = F.try_variant_get(value, "$", "decimal(38,20)")
     return F.round(exact, 2).try_cast(f"decimal({precision},2)")
 
 

@@ -450,6 +450,9 @@ def load_store_tables(spark: SparkSession, root: str) -> DataFrame:
 def _request_source(spark: SparkSession, root: str):
     from reelhouse.streaming import jobs as S
 
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/request_log.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return S.request_stream(spark, f"{root}/request_log.parquet")
     return S.request_stream(spark, root, pattern="request_log.parquet")
 
 

@@ -84,7 +84,7 @@ def orders_as_json(purchases: DataFrame, purchase_lines: DataFrame, films: DataF
         "order_id",
         "user_id",
         "total",
-        F.date_format("order_ts", "yyyy-MM-dd HH:mm:ss").alias("order_ts"),
+        F.substring(F.col("order_ts").cast("string"), 1, 19).alias("order_ts"),
         "paid",
         F.coalesce(F.col("lines"), F.array().cast(LINE_TYPE)).alias("lines"),
     )

@@ -31,6 +31,9 @@ CART_ACTIONS = ("cart_add", "cart_remove")
 INT_MAX = 2147483647
 
 
+SENDER_PARTS = 8
+
+
 def distinct_requests(log: DataFrame, actions: Iterable[str] | None = None) -> DataFrame:
     """One row per distinct seq, optionally restricted to some actions.
 
@@ -65,11 +68,14 @@ def token_owners(members: DataFrame) -> DataFrame:
 def attribute(requests: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``user_id`` and ``is_admin`` of the member who sent each request.
 
-    Requests are skewed by sender (one reseller sends a large share), while the
-    token table has one row per token; adaptive execution broadcasts the token
-    table when it is small and otherwise splits the hot sender's partition.
+    Requests are skewed by sender (one reseller sends a large share). Every
+    sender's requests are dealt into SENDER_PARTS parts by seq and the one row of
+    their token is copied to each, so no task gets a whole hot sender, nor all
+    requests without a token.
     """
-    return requests.join(token_owners(members), "token", "left")
+    owners = token_owners(members).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SENDER_PARTS - 1))))
+    dealt = requests.withColumn("part", F.pmod(F.xxhash64("seq"), F.lit(SENDER_PARTS)).cast("int"))
+    return dealt.join(owners, ["token", "part"], "left").drop("part")
 
 
 def is_authorised_admin() -> Column:
