@@ -233,7 +233,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, similarity: flo
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    holders = sets.join(needed, "set", "left_semi").select("doc_id").distinct()
+    # Written first: the planner then knows how few they are, and needn't shuffle the texts to meet them.
+    holders = Outputs(docs.sparkSession, "near").write("holders", sets.join(needed, "set", "left_semi").select("doc_id").distinct())
     found = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").mapInArrow(remake, "set bigint, size bigint, shingles binary").dropDuplicates(["set"])
     side = lambda name: found.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_shingles"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_size", "b_size", "a_shingles", "b_shingles").mapInArrow(compare, "a bigint, b bigint")
