@@ -19,6 +19,8 @@ _RUNTIME_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def tune(spark: SparkSession) -> None:
     """Apply the runtime settings the jobs assume, where the session left them unset."""
@@ -86,7 +88,9 @@ class Outputs:
     """A fresh output folder for one run of a job.
 
     Each table is written once as Parquet and read back, so downstream steps
-    start from the written files instead of re-running the whole lineage.
+    start from the written files instead of re-running the whole lineage. The
+    shuffle files behind a written table are removed at once, so a long job needs
+    the disk of its largest step, not of all steps together.
     """
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None):
@@ -99,5 +103,10 @@ class Outputs:
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         path = self.table_path(name)
-        df.write.mode("errorifexists").parquet(path)
+        before = self.spark.conf.get(_REMOVE_SHUFFLES, "false")
+        self.spark.conf.set(_REMOVE_SHUFFLES, "true")
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        finally:
+            self.spark.conf.set(_REMOVE_SHUFFLES, before)
         return self.spark.read.parquet(path)
