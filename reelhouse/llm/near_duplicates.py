@@ -7,9 +7,13 @@ per shingle finds them), and at least two a little further on (a list per pair o
 shingles finds them, hardly any other set, and is worth its price for small sets
 alone). The size that divides the two follows from how often shingles repeat.
 
-Lists are never expanded into all pairs. Each is sorted by set size, neighbours
-are compared, and what they link becomes one component. Only lists that still hold
-several components are joined with themselves, so that no link is missed.
+Where in its order a set holds a list's shingle says how much it can still share
+with others that it first meets there. Sets that differ too much before that place
+are never compared, however many of them a list holds.
+
+Lists are never expanded into all pairs. Each set is compared with the one that has
+the most left to share, and what they link becomes one component. Only lists that
+still hold several components are joined with themselves, so that no link is missed.
 """
 
 from __future__ import annotations
@@ -28,10 +32,6 @@ from reelhouse.session import Outputs
 WIDTH = 5
 COMMON = 1 << 17  # most repeated shingles, whose counts set the order; the order affects speed, never results
 COMPARISON = 20  # cost of comparing two sets, in list entries
-SKETCH = 64  # smallest shingles of a set, for a first look at a pair
-#: Share of common shingles in the joint sketch below which a pair isn't compared in full. A pair at
-#: the usual limit of 0.75 lies 6.5 standard deviations above it: fewer than one in 10^10 is lower.
-GLIMPSE = 0.4
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -98,74 +98,92 @@ def _pairs_of(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n, 1)
 
 
-def list_keys(ordered: np.ndarray, similarity: float, light: int) -> np.ndarray:
-    """The lists a set belongs to: pairs of early shingles for a light set, single ones for a heavy set or one that a heavy set may resemble."""
+def list_keys(ordered: np.ndarray, similarity: float, light: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lists a set belongs to, and its room in each.
+
+    A light set is in lists of pairs of early shingles; a heavy set, or one that a
+    heavy set may resemble, in those of single ones. Room is the largest joint size at
+    which this set and one that it first meets in that list can still be similar.
+    """
     size = len(ordered)
     spare = size - int(np.ceil(similarity * size - 1e-9))
-    keys = []
+    keys, left = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     if 2 <= size <= light:
         a, b = _pairs_of(min(size, spare + 2))
         early = ordered[:spare + 2]
         keys.append(w.mix(np.minimum(early[a], early[b]) * np.uint64(3) + np.maximum(early[a], early[b])))
+        left.append(size - b + 1)
     if size >= similarity * (light + 1):
         keys.append(ordered[:spare + 1])
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        left.append(size - np.arange(len(keys[-1])))
+    return np.concatenate(keys), np.floor(np.concatenate(left) * (1 + similarity) / similarity + 1e-9).astype(np.int64)
 
 
 def _signatures(docs: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id``, ``set`` (its number), ``size``, list ``keys`` and ``sketch`` of every document."""
+    """``doc_id``, ``set`` (its number), ``size``, list ``keys`` and ``rooms`` of every document.
+
+    Of equal sets that one task reads, the first alone has keys, so that copies don't fill the lists.
+    """
     shingles, counts, repeated_share = _common_shingles(docs)
     light = largest_light_set(repeated_share, similarity)
     shared = docs.sparkSession.sparkContext.broadcast((shingles, counts))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, documents = shared.value
+        seen = set()
         for batch in batches:
-            ids, sizes, keys, sketches = [], [], [], []
+            ids, sizes, keys, rooms = [], [], [], []
             for found in shingle_sets(batch.column("text")):
                 ids.append(set_id(found))
-                sketches.append((found[:SKETCH] >> np.uint64(32)).astype(np.uint32).tobytes())
                 sizes.append(len(found))
+                if ids[-1] in seen:
+                    found = found[:0]
+                seen.add(ids[-1])
                 if len(common) and len(found):
                     at = np.minimum(np.searchsorted(common, found), len(common) - 1)
                     found = found[np.argsort(np.where(common[at] == found, documents[at], 0), kind="stable")]
-                keys.append((list_keys(found, similarity, light) >> np.uint64(32)).astype(np.uint32).view(np.int32))
-            offsets = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys) if keys else np.empty(0, np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), lists, pa.array(sketches, pa.binary())], ["doc_id", "set", "size", "keys", "sketch"])
+                key, room = list_keys(found, similarity, light)
+                keys.append(key.view(np.int64))
+                rooms.append(room.astype(np.int32))
+            offsets = pa.array(np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x) if x else [], kind)) for x, kind in ((keys, pa.int64()), (rooms, pa.int32()))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), *lists], ["doc_id", "set", "size", "keys", "rooms"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, set bigint, size bigint, keys array<int>, sketch binary")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, set bigint, size int, keys array<bigint>, rooms array<int>")
 
 
-def _neighbours(entries: DataFrame, partitions: int) -> DataFrame:
-    """Entries (``key``, ``place``, ``set``) of lists that hold several sets, each with the one before it as ``near``.
+def _meet_first(entries: DataFrame, partitions: int) -> DataFrame:
+    """Entries (``key``, ``room``, ``size``, ``set``) of lists that hold several sets, each with the list's first set as ``near`` if the two may be similar.
 
-    Entries are dealt out by ranges of key, place and set, so a long list spreads
-    over many tasks. The first and last entry of a task are always kept, as their
-    lists may go on elsewhere.
+    Entries are dealt out by ranges of key, room and set, so a long list spreads over
+    many tasks, each with a first set of its own. The first list and the last entry of
+    a task are always kept, as their lists may go on elsewhere.
     """
-    names = ["key", "place", "set"]
+    names = ["key", "room", "size", "set"]
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = first_key = None
         for batch in batches:
             now = [batch.column(c).to_numpy() for c in names]
             if held is not None:
                 now = [np.concatenate([h, c]) for h, c in zip(held, now)]
-            key, place, ids = now
-            if not len(key):
+            if not len(now[0]):
                 continue
+            new = np.concatenate([[True], (now[0][1:] != now[0][:-1]) | (now[3][1:] != now[3][:-1])])  # equal sets count once
+            key, room, size, ids = now = [c[new] for c in now]
             first_key = key[0] if first_key is None else first_key
-            new = np.concatenate([[True], (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])])  # equal sets count once
-            key, place, ids = key[new], place[new], ids[new]
-            held = [key[-1:], place[-1:], ids[-1:]]  # seen again as the first of the next batch
-            follows = np.concatenate([[False], key[1:] == key[:-1]])
-            shared = follows | np.concatenate([follows[1:], [True]]) | (key == first_key)
-            near = pa.array(np.concatenate([[0], ids[:-1]]), mask=~follows)
-            yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(place), pa.array(ids), near], [*names, "near"]).filter(pa.array(shared))
+            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            lengths = np.diff(np.append(starts, len(key)))
+            first = np.repeat(starts, lengths)
+            held = [c[starts[-1]:starts[-1] + 1] for c in now]  # seen again ahead of the next batch
+            fits = (ids != ids[first]) & (size + size[first] <= np.minimum(room, room[first]))
+            several = (np.repeat(lengths, lengths) > 1) | (key == first_key)
+            several[-1] = True
+            yield pa.RecordBatch.from_arrays([*map(pa.array, now), pa.array(ids[first], mask=~fits)], [*names, "near"]).filter(pa.array(several))
 
-    dealt = entries.select(names).repartitionByRange(partitions, *names).sortWithinPartitions(*names)
-    return dealt.mapInArrow(pair, "key int, place bigint, set bigint, near bigint")
+    order = [F.col("key"), F.desc("room"), F.col("set")]
+    dealt = entries.select(names).repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    return dealt.mapInArrow(meet, "key bigint, room int, size int, set bigint, near bigint")
 
 
 def connect(edges: DataFrame, out: Outputs, name: str) -> DataFrame:
@@ -189,44 +207,23 @@ def connect(edges: DataFrame, out: Outputs, name: str) -> DataFrame:
         labels = labels.drop("moved")
 
 
-def _worth_comparing(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sizes and sketches allow the similarity."""
-
-    def glimpse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("a_sketch"), batch.column("b_sketch")):
-                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)])
-                both.sort()
-                twice = both[1:] == both[:-1]
-                distinct = np.cumsum(np.concatenate([[True], ~twice]))
-                seen = min(SKETCH, int(distinct[-1]))
-                keep.append(int(twice[distinct[1:] <= seen].sum()) >= GLIMPSE / 0.75 * similarity * seen)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    side = lambda name: sets.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
-    sized = pairs.join(side("a"), "a").join(side("b"), "b").where(F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size"))
-    return sized.select("a", "b", "a_sketch", "b_sketch").mapInArrow(glimpse, "a bigint, b bigint")
-
-
-def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """The pairs of sets whose Jaccard similarity reaches the limit, compared in full.
 
-    Each set is made again from one of its documents; 32 bits of each shingle travel.
+    Each set is made again from one of its documents.
     """
     share = round(similarity * 100)
 
     def remake(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = shingle_sets(batch.column("text"))
-            packed = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in found]
-            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()), pa.array(packed, pa.binary())], ["set", "size", "shingles"])
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["set", "size", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y, n, m in zip(batch.column("a_shingles"), batch.column("b_shingles"), batch.column("a_size").to_numpy(), batch.column("b_size").to_numpy()):
-                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)])
+                both = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= share * (n + m - common))
@@ -234,8 +231,8 @@ def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame, similarity: flo
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     # Written first: the planner then knows how few they are, and needn't shuffle the texts to meet them.
-    holders = Outputs(docs.sparkSession, "near").write("holders", sets.join(needed, "set", "left_semi").select("doc_id").distinct())
-    found = docs.select("doc_id", "text").join(holders, "doc_id", "left_semi").mapInArrow(remake, "set bigint, size bigint, shingles binary").dropDuplicates(["set"])
+    holders = Outputs(docs.sparkSession, "near").write("holders", signatures.join(needed, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("holder")).select("holder").distinct())
+    found = docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").mapInArrow(remake, "set bigint, size bigint, shingles binary").dropDuplicates(["set"])
     side = lambda name: found.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_shingles"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_size", "b_size", "a_shingles", "b_shingles").mapInArrow(compare, "a bigint, b bigint")
 
@@ -251,41 +248,23 @@ def link_documents(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     spark = docs.sparkSession
     out = Outputs(spark, "near")
     signatures = out.write("signatures", _signatures(docs, similarity))
-    sets = out.write("sets", signatures.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), signatures.rdd.getNumPartitions())
-    tested = edges = None
-
-    def link(pairs: DataFrame, name: str) -> DataFrame:
-        """Compare new pairs and return the components of all links so far."""
-        nonlocal tested, edges
-        pairs = pairs.select(F.least("near", "set").alias("a"), F.greatest("near", "set").alias("b")).distinct()
-        pairs = pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = out.write(f"{name}-pairs", _worth_comparing(pairs, sets, similarity))
-        found = out.write(f"{name}-links", _similar(pairs, docs, sets, similarity))
-        tested, edges = (pairs, found) if tested is None else (tested.union(pairs), edges.union(found))
-        return connect(edges, out, name).withColumnRenamed("node", "set")
-
-    def still_open(entries: DataFrame, groups: DataFrame, name: str) -> DataFrame:
-        """Entries, with components, of lists of three sets or more that hold several components; of two sets, both have met."""
-        placed = out.write(f"{name}-placed", entries.select("key", "set").distinct().join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
-        lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("sets"))
-        return out.write(f"{name}-open", placed.join(lists.where("low < high and sets > 2").select("key"), "key", "left_semi"))
-
-    def apart(pairs: DataFrame, entries: DataFrame) -> DataFrame:
-        """Those pairs ``near``, ``set`` that lie in different components."""
-        component = entries.select("set", "component").distinct()
-        other = component.select(F.col("set").alias("near"), F.col("component").alias("near_component"))
-        return pairs.join(component, "set").join(other, "near").where("component != near_component")
-
-    entries = out.write("by-size", _neighbours(signatures.select(F.explode("keys").alias("key"), F.col("size").alias("place"), "set"), partitions))
-    groups = link(entries.where("near is not null"), "size")
-    # Another order in every list: a set that its first neighbours missed meets others in each of its lists.
-    entries = still_open(entries, groups, "shuffled")
-    near = out.write("by-chance", _neighbours(entries.select("key", F.xxhash64("key", "set").alias("place"), "set"), partitions)).where("near is not null")
-    groups = link(apart(near.select("near", "set").distinct(), entries), "chance")
-    entries = still_open(entries, groups, "rest")
-    other = entries.select("key", F.col("set").alias("near"), F.col("component").alias("near_component"))
-    groups = link(entries.join(other, "key").where((F.col("set") < F.col("near")) & (F.col("component") != F.col("near_component"))), "rest")
+    listed = signatures.select("set", "size", F.explode(F.arrays_zip("keys", "rooms")).alias("entry")).select("entry.keys", "entry.rooms", "size", "set").toDF("key", "room", "size", "set")
+    entries = out.write("entries", _meet_first(listed, partitions))
+    met = out.write("met", entries.where("near is not null").select(F.least("near", "set").alias("a"), F.greatest("near", "set").alias("b")).distinct())
+    links = out.write("met-links", _similar(met, docs, signatures, similarity))
+    groups = connect(links, out, "met").withColumnRenamed("node", "set")
+
+    # Lists that still hold several components, and a set that another of its size or more may resemble.
+    placed = out.write("placed", entries.drop("near").distinct().join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
+    lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("room") >= 2 * F.col("size")).alias("open"))
+    apart = out.write("apart", placed.join(lists.where("low < high and open").select("key"), "key", "left_semi"))
+    larger = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in ("room", "size", "set", "component")))
+    fits = F.expr("(size < other_size or size = other_size and set < other_set) and size + other_size <= least(room, other_room) and component != other_component")
+    pairs = apart.where("room >= 2 * size").join(larger, "key").where(fits).select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
+    rest = out.write("rest", pairs.distinct().join(met, ["a", "b"], "left_anti"))
+    links = links.union(out.write("rest-links", _similar(rest, docs, signatures, similarity)))
+    groups = connect(links, out, "rest").withColumnRenamed("node", "set")
 
     grouped = out.write("grouped", signatures.select("doc_id", "set", "size").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
     first = out.write("first", grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("first_id")))

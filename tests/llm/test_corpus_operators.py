@@ -140,8 +140,29 @@ def test_list_keys_meet_for_all_similar_sets():
         b = np.union1d(rng.choice(a, max(1, len(a) - rng.integers(0, 8)), replace=False), rng.choice(200, rng.integers(0, 6)).astype(np.uint64))
         common = len(np.intersect1d(a, b))
         if common / (len(a) + len(b) - common) >= 0.75 and set(a) != set(b):
-            keys = [near_duplicates.list_keys(np.sort(x), 0.75, 20) for x in (a, b)]
-            assert len(np.intersect1d(*keys)), (a, b)
+            x, y = (dict(zip(*map(np.ndarray.tolist, near_duplicates.list_keys(np.sort(s), 0.75, 20)))) for s in (a, b))
+            assert any(len(a) + len(b) <= min(x[key], y[key]) for key in x.keys() & y.keys()), (a, b)
+
+
+def test_edited_copies_link_through_any_list(spark):
+    """Copies with 0 to 8 changed words each: some link with all others, some with a few, some with none."""
+    rng = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for i in range(150):
+        words = list(base)
+        for k in rng.sample(range(150), rng.randint(0 if i % 2 else 3, 8)):
+            words[k] = f"new{i}-{k}"
+        rows.append((i, " ".join(words[:rng.choice([150, 150, 140])])))
+    sets = [shingles(text) for _, text in rows]
+    group = list(range(len(rows)))
+    for a, b in itertools.combinations(range(len(rows)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(rows)
+    linked = near_duplicates.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4))
+    assert dict(linked.select("doc_id", "component_id").collect()) == dict(enumerate(group))
 
 
 def test_language_model_learns_and_counts(spark, docs):
