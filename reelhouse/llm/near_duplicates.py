@@ -63,7 +63,7 @@ def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in w.in_parts(batches):
             sets = shingle_sets(batch.column("text"))
             found = np.sort(np.concatenate(sets)) if sets else np.empty(0, np.uint64)
             first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]])) if len(found) else np.empty(0, np.int64)
@@ -131,7 +131,7 @@ def _signatures(docs: DataFrame, similarity: float) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, documents = shared.value
         seen = set()
-        for batch in batches:
+        for batch in w.in_parts(batches):
             ids, sizes, keys, rooms = [], [], [], []
             for found in shingle_sets(batch.column("text")):
                 ids.append(set_id(found))
@@ -215,7 +215,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarit
     share = round(similarity * 100)
 
     def remake(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in w.in_parts(batches):
             found = shingle_sets(batch.column("text"))
             yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["set", "size", "shingles"])
 

@@ -7,6 +7,7 @@ are the same on every machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -44,6 +45,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``, as words take many times the memory of their text. A longer text comes alone or last."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        starts = np.flatnonzero(np.diff(ends // size, prepend=0)) + 1
+        for start, end in zip([0, *starts], [*starts, len(batch)]):
+            if end > start:
+                yield batch.slice(start, end - start)
+
+
 def cut(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
     """Where each text's words start, and all words, dictionary-encoded.
 

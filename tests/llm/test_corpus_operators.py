@@ -240,3 +240,10 @@ def test_empty_tables_give_empty_results(spark, docs):
 def test_words_are_cut_at_ascii_white_space_only():
     cut = words.hash_words(pa.array([" A b\x0bc\x1cd\xa0e ", None, "", "a"]))
     assert list(np.diff(cut.starts)) == [3, 0, 0, 1] and cut.words[0] == cut.words[3]
+
+
+def test_batches_are_cut_by_the_size_of_their_texts():
+    texts = ["a" * 4, None, "b" * 25, "", "c" * 3, "d" * 9, "e"]
+    parts = list(words.in_parts(iter([pa.RecordBatch.from_pydict({"text": texts}), pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())})]), size=10))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert len(parts) > 2 and all(sum(len(t or "") for t in part.column("text").to_pylist()[:-1]) < 10 for part in parts)
