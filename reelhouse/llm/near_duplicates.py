@@ -31,6 +31,7 @@ from reelhouse.session import Outputs
 
 WIDTH = 5
 COMMON = 1 << 17  # most repeated shingles, whose counts set the order; the order affects speed, never results
+SENT_IDS = 1 << 20  # most document ids, 8 MB, that are sent to every executor
 COMPARISON = 20  # cost of comparing two sets, in list entries
 
 
@@ -230,8 +231,9 @@ def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarit
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    # Written first: the planner then knows how few they are, and needn't shuffle the texts to meet them.
     holders = Outputs(docs.sparkSession, "near").write("holders", signatures.join(needed, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("holder")).select("holder").distinct())
+    if holders.count() <= SENT_IDS:  # else both sides are shuffled, whole texts included
+        holders = F.broadcast(holders)
     found = docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").mapInArrow(remake, "set bigint, size bigint, shingles binary").dropDuplicates(["set"])
     side = lambda name: found.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_shingles"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_size", "b_size", "a_shingles", "b_shingles").mapInArrow(compare, "a bigint, b bigint")
