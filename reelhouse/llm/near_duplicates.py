@@ -56,6 +56,24 @@ def set_id(shingles: np.ndarray) -> int:
     return int(w.mix(np.array([w.mix(shingles + place).sum(dtype=np.uint64) + np.uint64(len(shingles))]))[0].view(np.int64)) if len(shingles) else 0
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """For 2 to 4 times as many places as shingles, whether an odd number of them falls on each.
+
+    Where the bits of two sets differ, so do the sets: by at least one shingle a bit.
+    """
+    places = max(8, 1 << (2 * len(shingles) - 1).bit_length())
+    found = np.bincount((shingles & np.uint64(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits(found % 2 == 1)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """How many shingles two sets differ by at least, from their parity bits."""
+    while len(a) != len(b):
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[:len(a) // 2] ^ a[len(a) // 2:]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
 def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Shingles that repeat most, sorted, with their counts, and the share of all shingles that repeat.
 
@@ -121,9 +139,9 @@ def list_keys(ordered: np.ndarray, similarity: float, light: int) -> tuple[np.nd
 
 
 def _signatures(docs: DataFrame, similarity: float) -> DataFrame:
-    """``doc_id``, ``set`` (its number), ``size``, list ``keys`` and ``rooms`` of every document.
+    """``doc_id``, ``set`` (its number), ``size``, list ``keys`` and ``rooms``, and ``parity`` bits of every document.
 
-    Of equal sets that one task reads, the first alone has keys, so that copies don't fill the lists.
+    Of equal sets that one task reads, the first alone has keys and parity, so that copies don't fill the lists.
     """
     shingles, counts, repeated_share = _common_shingles(docs)
     light = largest_light_set(repeated_share, similarity)
@@ -133,10 +151,11 @@ def _signatures(docs: DataFrame, similarity: float) -> DataFrame:
         common, documents = shared.value
         seen = set()
         for batch in w.in_parts(batches):
-            ids, sizes, keys, rooms = [], [], [], []
+            ids, sizes, keys, rooms, parity = [], [], [], [], []
             for found in shingle_sets(batch.column("text")):
                 ids.append(set_id(found))
                 sizes.append(len(found))
+                parity.append(None if ids[-1] in seen else parity_bits(found).tobytes())
                 if ids[-1] in seen:
                     found = found[:0]
                 seen.add(ids[-1])
@@ -148,9 +167,9 @@ def _signatures(docs: DataFrame, similarity: float) -> DataFrame:
                 rooms.append(room.astype(np.int32))
             offsets = pa.array(np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32))
             lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(x) if x else [], kind)) for x, kind in ((keys, pa.int64()), (rooms, pa.int32()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), *lists], ["doc_id", "set", "size", "keys", "rooms"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), *lists, pa.array(parity, pa.binary())], ["doc_id", "set", "size", "keys", "rooms", "parity"])
 
-    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, set bigint, size int, keys array<bigint>, rooms array<int>")
+    return docs.select("doc_id", "text").mapInArrow(sign, "doc_id bigint, set bigint, size int, keys array<bigint>, rooms array<int>, parity binary")
 
 
 def _meet_first(entries: DataFrame, partitions: int) -> DataFrame:
@@ -208,12 +227,31 @@ def connect(edges: DataFrame, out: Outputs, name: str) -> DataFrame:
         labels = labels.drop("moved")
 
 
+def _close(pairs: DataFrame, signatures: DataFrame, share: int) -> DataFrame:
+    """The pairs of sets whose parity bits leave it open that they are similar. No similar pair is lost."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y, n in zip(batch.column("a_parity"), batch.column("b_parity"), batch.column("sizes").to_pylist()):
+                differ = least_difference(*(np.frombuffer(v.as_buffer(), np.uint8) for v in (x, y)))
+                keep.append(differ * (100 + share) <= n * (100 - share))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    bits = signatures.where("parity is not null").select("set", "size", "parity").join(needed, "set", "left_semi").dropDuplicates(["set"])
+    side = lambda name: bits.select(F.col("set").alias(name), F.col("size").cast("long").alias(f"{name}_size"), F.col("parity").alias(f"{name}_parity"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), "a_parity", "b_parity").mapInArrow(compare, "a bigint, b bigint")
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
     """The pairs of sets whose Jaccard similarity reaches the limit, compared in full.
 
-    Each set is made again from one of its documents.
+    Parity bits, a small part of a set's bytes, rule out most others first. Each set
+    that is left is made again from one of its documents.
     """
     share = round(similarity * 100)
+    pairs = Outputs(docs.sparkSession, "near").write("close", _close(pairs, signatures, share))
 
     def remake(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.in_parts(batches):
@@ -258,7 +296,7 @@ def link_documents(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     groups = connect(links, out, "met").withColumnRenamed("node", "set")
 
     # Lists that still hold several components, and a set that another of its size or more may resemble.
-    placed = out.write("placed", entries.drop("near").distinct().join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
+    placed = out.write("placed", entries.drop("near").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
     lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("room") >= 2 * F.col("size")).alias("open"))
     apart = out.write("apart", placed.join(lists.where("low < high and open").select("key"), "key", "left_semi"))
     larger = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in ("room", "size", "set", "component")))
