@@ -66,6 +66,19 @@ def movies_with_all_actors(spark: SparkSession, root: str, names: str | None = N
     return catalog.movies_with_all_actors(s.films, s.film_cast, s.performers, names)
 
 
+def search_movies(
+    spark: SparkSession,
+    root: str,
+    title: str | None = "e",
+    year: int | None = 1999,
+    genre: str | None = "a",
+    actor: str | None = "e",
+    n: int | None = 20,
+) -> DataFrame:
+    s = _store(spark, root)
+    return catalog.search_movies(s.films, s.film_cast, s.performers, title, year, genre, actor, n)
+
+
 def top_movies(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return catalog.top_movies(_store(spark, root).films, n)
 
@@ -106,6 +119,14 @@ def sales_report(spark: SparkSession, root: str, year: int = 2024, country: str
     return orders.sales_report(s.purchases, s.members, year, country)
 
 
+def publish_sales_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the sales report of every year and nationality; return an index of them."""
+    s = _store(spark, root)
+    out = Outputs(spark, "publish_sales_reports")
+    orders.write_sales_reports(s.purchases, s.members, out.table_path("reports"))
+    return out.write("index", orders.sales_report_index(orders.read_sales_reports(spark, out.table_path("reports"))))
+
+
 def customers_without_orders(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     return orders.customers_without_orders(s.members, s.purchases)
@@ -130,6 +151,11 @@ def cart_contents(spark: SparkSession, root: str) -> DataFrame:
     return carts.cart_contents(s.members, s.baskets, s.basket_lines, s.films)
 
 
+def cart_status(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return carts.cart_status(s.members, s.baskets, s.basket_lines, s.films)
+
+
 def cart_gross_totals(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
     return carts.cart_gross_totals(s.baskets, s.basket_lines, s.films)
@@ -174,6 +200,11 @@ def reconcile_stock(spark: SparkSession, root: str) -> DataFrame:
     return audits.reconcile_stock(s.films, s.basket_lines, s.purchase_lines)
 
 
+def audit_stored_totals(spark: SparkSession, root: str) -> DataFrame:
+    s = _store(spark, root)
+    return audits.audit_stored_totals(s.films, s.film_ratings, s.baskets, s.basket_lines)
+
+
 def _store_tables(s: Store) -> dict[str, DataFrame]:
     from reelhouse.schemas import STORE_TABLES
 

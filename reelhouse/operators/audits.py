@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse import schemas
+from reelhouse.operators.carts import gross_by_cart
+from reelhouse.operators.ratings import film_stats
+from reelhouse.schemas import WIDE_MONEY
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -119,6 +122,42 @@ def reconcile_stock(films: DataFrame, basket_lines: DataFrame, purchase_lines: D
     )
 
 
+def audit_stored_totals(
+    films: DataFrame, film_ratings: DataFrame, baskets: DataFrame, basket_lines: DataFrame
+) -> DataFrame:
+    """Stored film ratings, vote counts and cart totals that differ from the rows they sum up.
+
+    One row per differing value: where it is, as ``stored`` and as it should be
+    (``actual``). A stored NULL counts as 0.
+    """
+    rated = films.select("movie_id", "rating", "votes").join(
+        film_stats(film_ratings).withColumnsRenamed({"rating": "actual_rating", "votes": "actual_votes"}), "movie_id", "left"
+    )
+    film_values = rated.select(
+        F.col("movie_id").alias("id"),
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("column_name"),
+                        F.col(name).cast(WIDE_MONEY).alias("stored"),
+                        F.coalesce(F.col(f"actual_{name}"), F.lit(0)).cast(WIDE_MONEY).alias("actual"),
+                    )
+                    for name in ("rating", "votes")
+                ]
+            )
+        ).alias("value"),
+    ).select(F.lit("films").alias("table_name"), "value.column_name", "id", "value.stored", "value.actual")
+    totals = baskets.select("cart_id", "total").join(gross_by_cart(basket_lines, films), "cart_id", "left").select(
+        F.lit("baskets").alias("table_name"),
+        F.lit("total").alias("column_name"),
+        F.col("cart_id").alias("id"),
+        F.col("total").cast(WIDE_MONEY).alias("stored"),
+        F.coalesce(F.col("gross"), F.lit(0)).cast(WIDE_MONEY).alias("actual"),
+    )
+    return film_values.unionByName(totals).filter(F.coalesce(F.col("stored"), F.lit(0)) != F.col("actual"))
+
+
 def movie_reference_counts(
     films: DataFrame, basket_lines: DataFrame, purchase_lines: DataFrame
 ) -> DataFrame:
@@ -139,6 +178,28 @@ def movie_reference_counts(
 
 # Expected-result SQL (DuckDB dialect).
 
+AUDIT_STORED_TOTALS_SQL = """
+WITH r AS (
+  SELECT movie_id, sum(CAST(round(rating * 100) AS HUGEINT)) AS cents, count(rating) AS n, count(DISTINCT user_id) AS voters
+  FROM film_ratings GROUP BY movie_id
+), t AS (
+  SELECT l.cart_id, sum(CAST(round(coalesce(f.price, 0) * 100) AS HUGEINT) * coalesce(l.quantity, 1)) AS cents
+  FROM basket_lines l JOIN films f ON f.movie_id = l.movie_id GROUP BY l.cart_id
+), found AS (
+  SELECT 'films' AS table_name, 'rating' AS column_name, f.movie_id AS id, CAST(f.rating AS DECIMAL(20,2)) AS stored,
+         CAST(CASE WHEN coalesce(r.n, 0) = 0 THEN 0
+                   ELSE sign(r.cents) * ((2 * abs(r.cents) + r.n) // (2 * r.n)) * 0.01 END AS DECIMAL(20,2)) AS actual
+  FROM films f LEFT JOIN r ON r.movie_id = f.movie_id
+  UNION ALL
+  SELECT 'films', 'votes', f.movie_id, CAST(f.votes AS DECIMAL(20,2)), CAST(coalesce(r.voters, 0) AS DECIMAL(20,2))
+  FROM films f LEFT JOIN r ON r.movie_id = f.movie_id
+  UNION ALL
+  SELECT 'baskets', 'total', b.cart_id, CAST(b.total AS DECIMAL(20,2)), CAST(coalesce(t.cents, 0) * 0.01 AS DECIMAL(20,2))
+  FROM baskets b LEFT JOIN t ON t.cart_id = b.cart_id
+)
+SELECT * FROM found WHERE coalesce(stored, 0) <> actual
+"""
+
 RECONCILE_STOCK_SQL = """
 SELECT f.movie_id, CAST(coalesce(f.stock, 0) AS INTEGER) AS stock,
        CAST(coalesce(c.q, 0) AS BIGINT) AS in_carts, CAST(coalesce(s.q, 0) AS BIGINT) AS sold,

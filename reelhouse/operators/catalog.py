@@ -154,6 +154,56 @@ def top_n(candidates: DataFrame, n: int) -> DataFrame:
     )
 
 
+def rank_all(candidates: DataFrame) -> DataFrame:
+    """All candidates in ranking order with their 1-based position.
+
+    Films with more votes are counted per number of votes first, so only films
+    that tie on votes have to be sorted together.
+    """
+    per_votes = candidates.groupBy("votes").agg(F.count("*").alias("films"))
+    ahead = per_votes.select(
+        F.col("votes").alias("of_votes"),
+        (F.sum("films").over(Window.orderBy(F.col("votes").desc_nulls_first())) - F.col("films")).alias("ahead"),
+    )
+    within = F.row_number().over(Window.partitionBy("votes").orderBy(*ranking_order()))
+    return (
+        candidates.withColumn("within", within)
+        .join(ahead, F.col("votes").eqNullSafe(F.col("of_votes")))
+        .select((F.col("ahead") + F.col("within")).cast("int").alias("pos"), *candidates.columns)
+    )
+
+
+def search_movies(
+    films: DataFrame,
+    film_cast: DataFrame,
+    performers: DataFrame,
+    title: str | None = None,
+    year: int | None = None,
+    genre: str | None = None,
+    actor: str | None = None,
+    n: int | None = None,
+) -> DataFrame:
+    """Available films that meet every given filter, in ranking order.
+
+    Filters left at None don't apply. A film appears once for each cast member
+    whose name contains ``actor``. ``n`` keeps the first results; one below 1 is
+    refused with a ValueError.
+    """
+    if n is not None and int(n) < 1:
+        raise ValueError(f"n must be at least 1, not {n}")
+    found = available_movies(films)
+    if title is not None:
+        found = found.filter(T.icontains(F.col("title"), F.lit(title)))
+    if year is not None:
+        found = found.filter(F.col("year") == F.lit(int(year)))
+    if genre is not None:
+        found = found.filter(T.icontains(F.col("genre"), F.lit(genre)))
+    if actor is not None:
+        found = found.join(movies_by_actor(films, film_cast, performers, actor).select("movie_id"), "movie_id")
+    found = found.select("movie_id", "title", "year", "genre", "price", "rating", "votes")
+    return rank_all(found) if n is None else top_n(found, n)
+
+
 def top_movies(films: DataFrame, n: int) -> DataFrame:
     """The first ``n`` available films by votes and rating."""
     ranked = top_n(available_movies(films).select("movie_id", "votes", "rating"), n)
@@ -247,6 +297,18 @@ SELECT f.movie_id FROM films f JOIN hits h ON h.movie_id = f.movie_id
 WHERE f.available AND (SELECT valid FROM ok)
 """
 
+SEARCH_MOVIES_E_1999_A_E_20_SQL = """
+WITH hits AS (
+  SELECT DISTINCT c.movie_id, c.actor_id FROM film_cast c JOIN performers p ON p.actor_id = c.actor_id
+  WHERE lower(p.name) LIKE '%e%'
+)
+SELECT CAST(row_number() OVER (ORDER BY f.votes DESC NULLS FIRST, f.rating DESC NULLS FIRST, f.movie_id) AS INTEGER) AS pos,
+       f.movie_id, f.title, f.year, f.genre, f.price, f.rating, f.votes
+FROM films f JOIN hits h ON h.movie_id = f.movie_id
+WHERE f.available AND f.year = 1999 AND lower(f.title) LIKE '%e%' AND lower(f.genre) LIKE '%a%'
+ORDER BY pos LIMIT 20
+"""
+
 TOP_MOVIES_10_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY votes DESC NULLS FIRST, rating DESC NULLS FIRST, movie_id) AS INTEGER) AS pos,
        movie_id, votes, rating

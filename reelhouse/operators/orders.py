@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from reelhouse.schemas import MONEY
+from reelhouse.schemas import MONEY, WIDE_MONEY
+
+SALES_REPORTS_SCHEMA = (
+    "order_id bigint, order_ts timestamp_ntz, total decimal(10,2), user_name string, year int, nationality string"
+)
 
 LINE_TYPE = ArrayType(
     StructType(
@@ -46,6 +50,41 @@ def sales_report(purchases: DataFrame, members: DataFrame, year: int, country: s
     )
 
 
+def write_sales_reports(purchases: DataFrame, members: DataFrame, path: str) -> None:
+    """Write the sales report of every calendar year and nationality under ``path``.
+
+    Each report has a folder of its own (year, then nationality), so one can be read
+    alone. Orders are dealt out in ranges of the reports' own order: a report may span
+    several files, which follow one another, and no task has to hold a large one.
+    """
+    buyers = members.filter(F.col("nationality").isNotNull()).select(
+        "user_id", F.col("name").alias("user_name"), F.coalesce("nationality", F.lit("")).alias("nationality")
+    )
+    order = ["year", "nationality", "order_ts", "order_id"]
+    (
+        purchases.select("order_id", "order_ts", "total", "user_id", F.year("order_ts").alias("year"))
+        .join(buyers, "user_id")
+        .select("order_id", "order_ts", "total", "user_name", "year", "nationality")
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .write.partitionBy("year", "nationality")
+        .parquet(path)
+    )
+
+
+def read_sales_reports(spark: SparkSession, path: str) -> DataFrame:
+    """All reports under ``path`` with their year and nationality, text kept as it was stored."""
+    reports = spark.read.schema(SALES_REPORTS_SCHEMA).parquet(path)
+    return reports.withColumn("nationality", F.coalesce("nationality", F.lit("")))  # empty text names no folder
+
+
+def sales_report_index(reports: DataFrame) -> DataFrame:
+    """Number of orders and revenue of every report."""
+    return reports.groupBy("year", "nationality").agg(
+        F.count("*").alias("orders"), F.sum("total").cast(WIDE_MONEY).alias("revenue")
+    )
+
+
 def customers_without_orders(members: DataFrame, purchases: DataFrame) -> DataFrame:
     """Members whose id appears in no order; admins and inactive members count."""
     return members.join(purchases.select("user_id"), "user_id", "left_anti").select(
@@ -103,6 +142,13 @@ WHERE p.order_ts >= TIMESTAMP '2024-01-01' AND p.order_ts < TIMESTAMP '2025-01-0
 ORDER BY p.order_ts, p.order_id
 """
 
+SALES_REPORT_INDEX_SQL = """
+SELECT CAST(year(p.order_ts) AS INTEGER) AS year, m.nationality, count(*) AS orders,
+       CAST(sum(p.total) AS DECIMAL(20,2)) AS revenue
+FROM purchases p JOIN members m ON m.user_id = p.user_id
+WHERE m.nationality IS NOT NULL AND p.order_ts IS NOT NULL GROUP BY ALL
+"""
+
 CUSTOMERS_WITHOUT_ORDERS_SQL = """
 SELECT m.user_id, m.name, m.balance FROM members m
 WHERE NOT EXISTS (SELECT 1 FROM purchases p WHERE p.user_id = m.user_id)

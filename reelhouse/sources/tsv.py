@@ -79,6 +79,24 @@ def read_libraries(spark: SparkSession, path: str) -> DataFrame:
     return df.select("owner_id", "name", "visibility", "content")
 
 
+def read_flat_libraries(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of library files named ``<owner_id>.txt``, all owners in one pass.
+
+    An empty field is NULL in visibility, and empty text in name and content.
+    """
+    options = _TEXT_OPTIONS | {"nullValue": "", "lineSep": "\n", "multiLine": "true", "pathGlobFilter": "*.txt"}
+    try:
+        df = spark.read.schema("name string, visibility string, content string").options(**options).csv(path)
+    except AnalysisException as exc:
+        raise TextFileError(f"cannot read library folder {path}: {exc}") from exc
+    return df.select(
+        F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("owner_id"),
+        F.coalesce("name", F.lit("")).alias("name"),
+        F.nullif("visibility", F.lit("")).alias("visibility"),
+        F.coalesce("content", F.lit("")).alias("content"),
+    )
+
+
 def read_accounts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Read a headered tab-separated accounts file (username, password, UID).
 

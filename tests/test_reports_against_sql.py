@@ -40,6 +40,10 @@ CASES = [
     (jobs.rows_of_country, members.ROWS_OF_COUNTRY_VELORIA_SQL),
     (jobs.reconcile_stock, audits.RECONCILE_STOCK_SQL),
     (jobs.movie_reference_counts, audits.MOVIE_REFERENCE_COUNTS_SQL),
+    (jobs.search_movies, catalog.SEARCH_MOVIES_E_1999_A_E_20_SQL),
+    (jobs.cart_status, carts.CART_STATUS_SQL),
+    (jobs.audit_stored_totals, audits.AUDIT_STORED_TOTALS_SQL),
+    (jobs.publish_sales_reports, orders.SALES_REPORT_INDEX_SQL),
     (jobs.audit_orphans, audits.AUDIT_ORPHANS_SQL),
 ]
 
@@ -75,3 +79,23 @@ def test_sales_report_is_sorted_by_date_then_id(spark, sf_small):
     assert keys == sorted(keys)
 
 
+def test_every_published_report_is_in_order(spark, sf_small, tmp_path):
+    """Within each file, and from one file of a report to the next."""
+    tables = [spark.read.parquet(f"{sf_small}/{name}.parquet") for name in ("purchases", "members")]
+    orders.write_sales_reports(*tables, str(tmp_path / "reports"))
+    folders = {f.parent for f in tmp_path.rglob("*.parquet")}
+    assert len(folders) > 8
+    for folder in folders:
+        files = [duckdb.sql(f"SELECT order_ts, order_id FROM read_parquet('{f}', hive_partitioning=false)").fetchall()
+                 for f in sorted(folder.glob("*.parquet"))]
+        rows = [row for file in files for row in file]
+        assert rows == sorted(rows)
+
+
+def test_a_search_without_filters_ranks_the_whole_catalogue(spark, sf_small):
+    films = jobs.available_movies(spark, sf_small).count()
+    ranked = jobs.search_movies(spark, sf_small, None, None, None, None, None).collect()
+    first = jobs.search_movies(spark, sf_small, None, None, None, None, films).collect()
+    assert len(ranked) == films and set(ranked) == set(first)
+    with pytest.raises(ValueError):
+        jobs.search_movies(spark, sf_small, n=0)
