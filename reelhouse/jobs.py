@@ -565,12 +565,14 @@ def apply_movie_admin_requests(spark: SparkSession, root: str) -> DataFrame:
     from reelhouse.plans import admin
 
     s = _store(spark, root)
+    out = Outputs(spark, "apply_movie_admin_requests")
     return _publish(
         spark,
         "apply_movie_admin_requests",
         admin.apply_movie_admin_requests(
-            s.request_log, s.members, s.films, s.film_cast, s.film_ratings, s.basket_lines, s.purchase_lines
+            s.request_log, s.members, s.films, s.film_cast, s.film_ratings, s.basket_lines, s.purchase_lines, out.write
         ),
+        out=out,
     )
 
 
@@ -578,12 +580,14 @@ def apply_member_admin_requests(spark: SparkSession, root: str, namespace: str =
     from reelhouse.plans import admin
 
     s = _store(spark, root)
+    out = Outputs(spark, "apply_member_admin_requests")
     return _publish(
         spark,
         "apply_member_admin_requests",
         admin.apply_member_admin_requests(
-            s.request_log, s.members, s.baskets, s.basket_lines, s.purchases, s.film_ratings, namespace
+            s.request_log, s.members, s.baskets, s.basket_lines, s.purchases, s.film_ratings, namespace, out.write
         ),
+        out=out,
     )
 
 
