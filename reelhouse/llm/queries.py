@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import decontamination, language_model, line_templates, main_text, near_duplicates, quality_rules, source_mix, token_count, web_archive
+from reelhouse.llm import decontamination, language_model, license_scan, line_templates, main_text, near_duplicates, quality_rules, source_mix, token_count, web_archive
 from reelhouse.session import Outputs, tune
 
 
@@ -50,6 +50,11 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_leaks(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
 
 
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License texts and names in every document that holds some, one row each."""
+    return license_scan.find_licenses(_read(spark, folder, "documents"))
+
+
 def drop_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that recur across documents."""
     docs = _read(spark, folder, "documents").select("doc_id", "text")

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelhouse.llm import (decontamination, language_model, line_templates, main_text, near_duplicates, quality_rules,
-                           source_mix, token_count, web_archive, words)
+from reelhouse.llm import (decontamination, language_model, license_scan, line_templates, main_text, near_duplicates,
+                           quality_rules, source_mix, token_count, web_archive, words)
 from reelhouse.session import Outputs, tune
 
 DOCS = "doc_id bigint, text string, lang string, source string, size string"
@@ -219,6 +219,29 @@ def test_benchmark_items_are_found_in_edited_copies_only(spark, docs):
     assert decontamination.drop_leaking(all_docs, benchmark).count() == docs.count() + 1
 
 
+def test_licenses_are_found_whole_edited_and_repeated(spark, docs):
+    texts = license_scan.standard_texts()
+    mit = texts["MIT"].split()
+    edited = [x for k, x in enumerate(mit) if k % 11] + ["at", "last"]
+    filler = "some prose of the author " * 300
+    bodies = {
+        900: filler + texts["MIT"] + filler,
+        901: "\n".join(f"# {line}" for line in " ".join(edited).replace("Software", "Program", 2).split(". ")),
+        902: texts["ISC"] + texts["BSD-2-Clause"] + "\n" + texts["BSD-2-Clause"],
+        903: "Released under the MIT License.\n" * 2 + filler + "Licensed under the Apache License, Version 2.0.",
+        904: "Licensed under the Mozilla Public License, Version 2.0, or CC BY-NC 4.0.",
+        905: "The license of this software lets any person use copies of it. " * 20,
+        906: texts["GPL-3.0"],
+    }
+    rows = [(i, text, "en", "a", "") for i, text in bodies.items()]
+    got = license_scan.find_licenses(docs.union(spark.createDataFrame(rows, DOCS))).collect()
+    assert Counter((r.doc_id, r.license) for r in got) == Counter({
+        (900, "MIT"): 1, (901, "MIT"): 1, (902, "ISC"): 1, (902, "BSD-2-Clause"): 2, (903, "MIT"): 2, (903, "Apache-2.0"): 1,
+        (904, "MPL-2.0"): 1, (904, "CC-BY-NC-4.0"): 1, (906, "GPL-3.0"): 1})
+    assert [(r.score, r.first_word, r.n_words) for r in got if r.doc_id == 900] == [(1.0, 1500, len(mit))]
+    assert all(0.75 <= r.score < 1 for r in got if r.doc_id == 901)
+
+
 def test_recurring_lines_go_and_copies_stay_whole(spark, docs):
     own = lambda k: "\n".join(f"own{chr(97 + k)} line{chr(97 + j)} says something new{chr(97 + k)}" for j in range(6))
     rows = [(800 + k, f"Page {k} of 20 in the archive\n{own(k)}\nPosted by user {chr(97 + k) * 3} in news today", "en", "a", "") for k in range(8)]
