@@ -1,10 +1,10 @@
 """Finds passages of benchmark items in training documents, edited copies included.
 
 Word n-grams of the benchmark are seeds. One pass over the documents keeps the
-passages that may hold a seed, by a bitmap of fixed size; a join on the n-grams
-that few documents hold then pairs passages with items, and Smith-Waterman
-alignment of their words scores each pair. A copy keeps its score when words were
-changed, added or left out here and there.
+passages that may hold a seed, by a bitmap of fixed size; a join on the seeds then
+pairs every passage with the items it shares one with, and Smith-Waterman alignment
+of their words scores each pair. A copy keeps its score when words were changed,
+added or left out here and there.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words as w
@@ -111,8 +111,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     Returns ``doc_id``, ``item_id``, ``score`` (alignment score over the item's
     length; 1.0 is a whole copy) and ``last_word`` (the document's word at which the
     best alignment ends), one row per document and item that reach ``min_score``.
-    Case and punctuation at the ends of words don't count. Seeds of an item are the
-    rarer half of its four-word runs, by the number of passages that hold them.
+    Case and punctuation at the ends of words don't count. A document is
+    compared with every item that it shares a run of four words with.
     Texts and items that are null or have fewer than four words match nothing.
     """
     out = Outputs(docs.sparkSession, "leaks")
@@ -120,10 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     seeds = items.select("row", F.explode("seeds").alias("seed"))
     passages = out.write("passages", _passages(docs, _bitmap(seeds)))
     held = passages.select("passage", F.explode("seeds").alias("seed"))
-    counts = held.groupBy("seed").agg(F.count("*").alias("holders"))
-    rarity = F.percent_rank().over(Window.partitionBy("row").orderBy(F.coalesce("holders", F.lit(0))))
-    rare = out.write("rare", seeds.join(counts, "seed", "left").withColumn("rarity", rarity).where("rarity <= 0.5").select("row", "seed"))
-    pairs = held.join(rare, "seed").select("passage", "row").distinct()
+    pairs = out.write("pairs", held.join(seeds, "seed").select("passage", "row").distinct())
     both = pairs.join(passages.select("passage", "doc_id", "first_word", "words"), "passage").join(items.select("row", "item_id", F.col("words").alias("item_words")), "row")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

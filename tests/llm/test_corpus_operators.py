@@ -219,6 +219,16 @@ def test_benchmark_items_are_found_in_edited_copies_only(spark, docs):
     assert decontamination.drop_leaking(all_docs, benchmark).count() == docs.count() + 1
 
 
+def test_edited_copy_is_found_by_any_run_it_keeps(spark, docs):
+    item = [f"item{k}" for k in range(40)]
+    edited = ["other" if k in (5, 14, 23, 31) else x for k, x in enumerate(item) if k != 18]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
+    alone = docs.union(spark.createDataFrame([(701, " ".join(edited), "en", "a", "")], DOCS))
+    beside_a_copy = alone.union(spark.createDataFrame([(700, " ".join(item), "en", "a", "")], DOCS))
+    assert {r.doc_id: r.score for r in decontamination.find_leaks(alone, benchmark).collect()} == {701: 0.75}
+    assert {r.doc_id: r.score for r in decontamination.find_leaks(beside_a_copy, benchmark).collect()} == {700: 1.0, 701: 0.75}
+
+
 def test_licenses_are_found_whole_edited_and_repeated(spark, docs):
     texts = license_scan.standard_texts()
     mit = texts["MIT"].split()
