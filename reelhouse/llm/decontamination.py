@@ -39,7 +39,7 @@ def _item_seeds(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(cut, "item_id bigint, row bigint, words array<bigint>, seeds array<bigint>")
 
 
-def _bitmap(seeds: DataFrame) -> np.ndarray:
+def bitmap_of(seeds: DataFrame) -> np.ndarray:
     """One bit per possible remainder of a seed, packed; at most BITMAP_BITS / 8 bytes reach the driver."""
     bit = F.pmod("seed", F.lit(BITMAP_BITS)) + 1
     parts = seeds.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
@@ -118,7 +118,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5) ->
     out = Outputs(docs.sparkSession, "leaks")
     items = out.write("items", _item_seeds(benchmark))
     seeds = items.select("row", F.explode("seeds").alias("seed"))
-    passages = out.write("passages", _passages(docs, _bitmap(seeds)))
+    passages = out.write("passages", _passages(docs, bitmap_of(seeds)))
     held = passages.select("passage", F.explode("seeds").alias("seed"))
     pairs = out.write("pairs", held.join(seeds, "seed").select("passage", "row").distinct())
     both = pairs.join(passages.select("passage", "doc_id", "first_word", "words"), "passage").join(items.select("row", "item_id", F.col("words").alias("item_words")), "row")

@@ -10,9 +10,16 @@ summed up where it is read, and no leaf has to fit into one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm import near_duplicates
+from reelhouse.llm import words as w
+from reelhouse.llm.decontamination import BITMAP_BITS, bitmap_of
 from reelhouse.session import Outputs
 
 FIELD = "<*>"
@@ -70,12 +77,40 @@ def recurring_lines(docs: DataFrame, min_documents: int = 4, agreement: float =
     return by_template.unionByName(alone).groupBy("line_hash").agg(F.max("template").alias("template"), F.max("documents").alias("documents"))
 
 
+def _near_duplicates_of(docs: DataFrame, suspects: DataFrame, out: Outputs) -> DataFrame:
+    """``text_hash`` of the suspects' texts that are near-duplicates of another document's.
+
+    Whole texts are compared. A bitmap of the suspects' shingles first rules out
+    documents that have too few of them to be anyone's partner.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text").where("text is not null")
+    suspects = out.write("suspects", suspects.select(F.col("text_hash").alias("doc_id")).distinct())
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in w.in_parts(batches):
+            found = np.unique(np.concatenate([np.empty(0, np.uint64), *near_duplicates.shingle_sets(batch.column("text"))]))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["seed"])
+
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap_of(texts.join(suspects, "doc_id", "left_semi").select("text").mapInArrow(shingles, "seed bigint")))
+
+    def partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for batch in w.in_parts(batches):
+            places = [x & np.uint64(BITMAP_BITS - 1) for x in near_duplicates.shingle_sets(batch.column("text"))]
+            held = [int((bits[(x >> np.uint64(3)).astype(np.int64)] >> (x & np.uint64(7)).astype(np.uint8) & 1).sum()) for x in places]
+            yield batch.filter(pa.array([len(x) > 0 and 100 * n >= 75 * len(x) for x, n in zip(places, held)], pa.bool_()))
+
+    linked = out.write("linked", near_duplicates.link_documents(out.write("partners", texts.mapInArrow(partners, "doc_id bigint, text string"))))
+    groups = linked.groupBy("component_id").count().where("count > 1")
+    return linked.join(groups, "component_id").join(suspects, "doc_id", "left_semi").select(F.col("doc_id").alias("text_hash")).distinct()
+
+
 def drop_recurring(docs: DataFrame, min_documents: int = 4, copy_share: float = 0.75) -> DataFrame:
     """Every document without its recurring lines, and ``n_lines`` and ``n_dropped``.
 
-    A document with at least ``copy_share`` of its words in recurring lines is a
-    copy of others rather than their host; it stays whole, for the removal of
-    near-duplicate documents to decide. Null texts stay null; blank lines stay.
+    A document with at least ``copy_share`` of its words in recurring lines stays
+    whole if it is a near-duplicate of another document, for the removal of
+    near-duplicates to decide; else it loses them like all others. Null texts stay null; blank lines stay.
     Columns named like the two counts are replaced.
     """
     out = Outputs(docs.sparkSession, "lines")
@@ -85,8 +120,11 @@ def drop_recurring(docs: DataFrame, min_documents: int = 4, copy_share: float =
     flagged = placed.join(recurring, "line_hash", "left").withColumn("recurs", F.coalesce("recurs", F.lit(False)))
     per_doc = flagged.groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("at", "recurs"))).alias("lines"), F.sum("tokens").alias("tokens"), F.sum(F.when(F.col("recurs"), F.col("tokens")).otherwise(0)).alias("recurring_tokens"))
-    hosts = per_doc.where((F.col("recurring_tokens") > 0) & (F.col("recurring_tokens") < copy_share * F.col("tokens")))
-    hosts = out.write("hosts", hosts.select(F.col("doc.doc_id").alias("host_id"), F.col("doc.text_hash").alias("host_hash"), F.col("lines.recurs").alias("drop")))
+    hosts = per_doc.where("recurring_tokens > 0").select(
+        F.col("doc.doc_id").alias("host_id"), F.col("doc.text_hash").alias("text_hash"), F.col("lines.recurs").alias("drop"), (F.col("recurring_tokens") >= copy_share * F.col("tokens")).alias("suspect"))
+    hosts = out.write("hosts", hosts)
+    copies = out.write("copies", _near_duplicates_of(docs, hosts.where("suspect"), out))
+    hosts = hosts.join(copies, "text_hash", "left_anti").withColumnRenamed("text_hash", "host_hash")
     rows = docs.select(F.struct("*").alias("doc")).join(hosts, F.col("doc.doc_id").eqNullSafe(F.col("host_id")) & (F.xxhash64("doc.text") == F.col("host_hash")), "left")
     lines = F.split("doc.text", "\n")
     kept = F.array_join(F.filter(lines, lambda _, i: ~F.get("drop", i)), "\n")

@@ -262,6 +262,14 @@ def test_recurring_lines_go_and_copies_stay_whole(spark, docs):
     assert line_templates.drop_recurring(docs).count() == docs.count()
 
 
+def test_documents_of_recurring_lines_lose_them_unless_they_are_copies(spark):
+    passage = " ".join(f"shared{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
+    own = lambda k: " ".join(f"own{chr(97 + k)}{chr(97 + j)}" for j in range(19))
+    rows = [(k, f"{passage}\n{own(k)}") for k in range(8)] + [(10 + k, f"{passage}\n{own(20)}") for k in range(2)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {k: own(k) for k in range(8)} | {10: rows[8][1], 11: rows[9][1]}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
