@@ -2,9 +2,10 @@
 
 Lines are parsed as log messages are: by a tree of fixed depth whose levels are
 the number of tokens and the leading tokens. Tokens with digits count as fields.
-In a leaf with several lines, every position votes for its token; positions
-without a majority are fields too, and lines that agree with the result share a
-template. All of it is counting, so a line that a third of the documents hold is
+In a leaf with several lines, every position votes for its token. The tokens with
+a majority form one template, and lines that agree with it share it. Besides, each
+line has templates of its own, in which its rarest tokens are fields; lines of one
+family have one in common, however many families the leaf holds. All of it is counting, so a line that a third of the documents hold is
 summed up where it is read, and no leaf has to fit into one task.
 """
 
@@ -46,6 +47,19 @@ def _leaf() -> Column:
     return F.xxhash64(_n_tokens(), F.substring_index("line", " ", LEADING))
 
 
+def _own_templates(variants: DataFrame, votes: DataFrame, min_documents: int, agreement: float) -> DataFrame:
+    """``line_hash`` and ``template``: each line with its rarest tokens as fields, for every number of them that ``agreement`` allows."""
+    tokens = variants.select("leaf", "line_hash", F.posexplode(F.split("line", " ")).alias("at", "token"))
+    known = tokens.join(votes.where(F.col("votes") >= min_documents).select("leaf", "at", "token", "votes"), ["leaf", "at", "token"], "left")
+    lines = known.groupBy("line_hash").agg(F.sort_array(F.collect_list(F.struct("at", "token", F.coalesce("votes", F.lit(0)).alias("votes")))).alias("tokens"))
+    highest = F.get(F.sort_array("tokens.votes"), F.floor(F.size("tokens") * (1 - agreement)).cast("int"))
+    least = F.explode(F.array_distinct(F.filter("tokens.votes", lambda n: (n > 0) & (n <= F.col("highest"))))).alias("least")
+    cut = lines.withColumn("highest", highest).select("line_hash", "tokens", least)
+    template = F.transform("tokens", lambda x: F.when(x["votes"] >= F.col("least"), x["token"]).otherwise(FIELD))
+    cut = cut.select("line_hash", template.alias("template")).where(F.size(F.filter("template", lambda t: t != FIELD)) >= agreement * F.size("template"))
+    return cut.select("line_hash", F.array_join("template", " ").alias("template"))
+
+
 def recurring_lines(docs: DataFrame, min_documents: int = 4, agreement: float = 0.75) -> DataFrame:
     """Masked lines that recur, alone or by their template.
 
@@ -55,13 +69,15 @@ def recurring_lines(docs: DataFrame, min_documents: int = 4, agreement: float =
     template, and of the template that must not be fields.
     """
     out = Outputs(docs.sparkSession, "lines")
-    lines = _masked_lines(docs).select(F.explode(F.array_distinct("lines")).alias("line")).where("line != ''")
+    lines = _masked_lines(docs).withColumn("holder", F.monotonically_increasing_id()).select("holder", F.explode(F.array_distinct("lines")).alias("line")).where("line != ''")
     counted = out.write("counted", lines.groupBy(F.xxhash64("line").alias("line_hash"), _leaf().alias("leaf")).agg(F.count("*").alias("documents")))
     busy = counted.groupBy("leaf").agg(F.sum("documents").alias("leaf_documents"), F.count("*").alias("variants")).where((F.col("leaf_documents") >= min_documents) & (F.col("variants") > 1))
     busy = out.write("leaves", busy.select("leaf", "leaf_documents"))
 
-    variants = out.write("variants", lines.withColumn("leaf", _leaf()).join(busy, "leaf").groupBy("leaf", "leaf_documents", "line").agg(F.count("*").alias("documents")))
+    held = out.write("held", lines.withColumn("leaf", _leaf()).join(busy, "leaf").withColumn("line_hash", F.xxhash64("line")))
+    variants = out.write("variants", held.groupBy("leaf", "leaf_documents", "line_hash", "line").agg(F.count("*").alias("documents")))
     votes = variants.select("leaf", "leaf_documents", "documents", F.posexplode(F.split("line", " ")).alias("at", "token")).groupBy("leaf", "leaf_documents", "at", "token").agg(F.sum("documents").alias("votes"))
+    votes = out.write("votes", votes)
     winners = votes.groupBy("leaf", "leaf_documents", "at").agg(F.max(F.struct("votes", "token")).alias("top"))
     token = F.when(F.col("top.votes") * 2 > F.col("leaf_documents"), F.col("top.token")).otherwise(FIELD)
     templates = winners.groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("at", token.alias("token")))).alias("tokens")).select("leaf", F.col("tokens.token").alias("template"))
@@ -69,10 +85,11 @@ def recurring_lines(docs: DataFrame, min_documents: int = 4, agreement: float =
     templates = out.write("templates", templates)
 
     common = F.size(F.filter(F.arrays_zip(F.split("line", " ").alias("a"), F.col("template").alias("b")), lambda x: x["a"] == x["b"]))
-    alike = variants.join(templates, "leaf").where(common >= agreement * F.size("template"))
-    spread = alike.groupBy("leaf").agg(F.sum("documents").alias("template_documents")).where(F.col("template_documents") >= min_documents)
-    spread = out.write("spread", spread)
-    by_template = alike.join(spread, "leaf").select(F.xxhash64("line").alias("line_hash"), F.array_join("template", " ").alias("template"), F.col("template_documents").alias("documents"))
+    alike = variants.join(templates, "leaf").where(common >= agreement * F.size("template")).select("line_hash", F.array_join("template", " ").alias("template"))
+    alike = out.write("alike", alike.unionByName(_own_templates(variants, votes, min_documents, agreement)).distinct())
+    spread = held.select("line_hash", "holder").join(alike, "line_hash").select("template", "holder").distinct().groupBy("template").agg(F.count("*").alias("documents"))
+    spread = out.write("spread", spread.where(F.col("documents") >= min_documents))
+    by_template = alike.join(spread, "template").select("line_hash", "template", "documents")
     alone = counted.where(F.col("documents") >= min_documents).select("line_hash", F.lit(None).cast("string").alias("template"), "documents")
     return by_template.unionByName(alone).groupBy("line_hash").agg(F.max("template").alias("template"), F.max("documents").alias("documents"))
 

@@ -270,6 +270,15 @@ def test_documents_of_recurring_lines_lose_them_unless_they_are_copies(spark):
     assert got == {k: own(k) for k in range(8)} | {10: rows[8][1], 11: rows[9][1]}
 
 
+def test_families_with_the_same_beginning_are_told_apart(spark):
+    name = lambda k: f"name{chr(97 + k)}"
+    families = [f"Posted by user {name(k)} in news today" for k in range(8)] + [f"Posted by user {name(8 + k)} for sports tonight" for k in range(8)]
+    one_document = "\n".join(f"Sent to all {name(k)} of our readers" for k in range(6))
+    rows = [(k, line) for k, line in enumerate([*families, one_document])]
+    got = line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter((r.template, r.documents) for r in got) == {("Posted by user <*> in news today", 8): 8, ("Posted by user <*> for sports tonight", 8): 8}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.where("false")
     benchmark = spark.createDataFrame([], "item_id bigint, text string")
