@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm import words as w
 from reelhouse.session import Outputs
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
@@ -130,12 +131,35 @@ def shared_words(tokens: np.ndarray, pages: np.ndarray, shortest: int) -> np.nda
     return np.cumsum(covered)[:-1] > 0
 
 
+def _runs(blocks: list[str], shortest: int) -> np.ndarray:
+    """Hash of every run of ``shortest`` words of a page."""
+    return w.n_grams(pd.util.hash_array(np.array(" ".join(blocks).split(" "), object)), shortest)
+
+
+def _shared_runs(pages: DataFrame, shortest: int, out: Outputs) -> DataFrame:
+    """``row``, and ``runs``: those of its runs of words that another page of its host holds too."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for host, row, blocks in zip(*(batch.column(c).to_pylist() for c in ("host", "row", "blocks"))):
+                runs = np.unique(_runs(blocks, shortest)).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array([host] * len(runs), pa.string()), pa.array(np.full(len(runs), row)), pa.array(runs)], ["host", "row", "run"])
+
+    runs = out.write("runs", pages.select("host", "row", "blocks").mapInArrow(cut, "host string, row bigint, run bigint"))
+    several = runs.groupBy("host", "run").agg(F.count("*").alias("pages")).where("pages > 1").select("host", "run")
+    return out.write("shared-runs", runs.join(several, ["host", "run"]).groupBy("row").agg(F.collect_list("run").alias("runs")))
+
+
 def _without_shared(streams: pd.DataFrame, shortest: int) -> pd.DataFrame:
     """Blocks of one host's pages without the stretches that pages share."""
     words = [[b.split(" ") for b in blocks] for blocks in streams["blocks"]]
     flat = [x for page in words for block in page for x in block]
     pages = np.repeat(np.arange(len(words)), [sum(map(len, page)) for page in words])
     shared = shared_words(pd.factorize(np.array(flat, object))[0], pages, shortest)
+    for start, blocks, runs in zip(np.searchsorted(pages, np.arange(len(words))), streams["blocks"], streams["runs"]):
+        if runs is not None:
+            found = start + np.flatnonzero(np.isin(_runs(blocks, shortest).view(np.int64), runs))
+            shared[(found[:, None] + np.arange(shortest)).ravel()] = True
     copies = np.bincount(pages, shared, len(words)) > LONGEST_COPY * np.maximum(1, np.bincount(pages, minlength=len(words)))
     texts, at = [], 0
     for k, page in enumerate(words):
@@ -169,6 +193,7 @@ def extract(pages: DataFrame, shortest: int = 8) -> DataFrame:
     size = F.aggregate("blocks", F.lit(0).cast("bigint"), lambda n, b: n + F.length(b))
     hosts = unsure.groupBy("host").agg(F.ceil(F.sum(size) / (6 * STREAM_WORDS)).alias("streams"))
     dealt = unsure.join(hosts, "host").withColumn("stream", F.pmod(F.xxhash64("row"), "streams"))
-    cleaned = out.write("cleaned", dealt.select("host", "stream", "row", "blocks").groupBy("host", "stream").applyInPandas(lambda x: _without_shared(x, shortest), "row bigint, cleaned string"))
+    dealt = dealt.join(_shared_runs(dealt.where("streams > 1"), shortest, out), "row", "left")  # what pages share across streams
+    cleaned = out.write("cleaned", dealt.select("host", "stream", "row", "blocks", "runs").groupBy("host", "stream").applyInPandas(lambda x: _without_shared(x, shortest), "row bigint, cleaned string"))
     text = F.coalesce("cleaned", F.array_join("blocks", "\n"))
     return parsed.join(cleaned, "row", "left").select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

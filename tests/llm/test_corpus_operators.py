@@ -200,6 +200,14 @@ def test_main_text_keeps_the_article_and_drops_shared_stretches(spark):
     assert all(got[k] == f"own{k} words{k} of page{k}" for k in range(3, 8))
 
 
+def test_shared_stretches_go_on_hosts_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "STREAM_WORDS", 1)  # hardly two pages are compared in one task
+    menu = "<div>Home News About Us Contact Our Team Imprint And Privacy</div>"
+    rows = [(k, f"http://b/{k}", f"{menu}<div>own{k} words{k} of page{k}</div>") for k in range(5)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {k: f"own{k} words{k} of page{k}" for k in range(5)}
+
+
 def test_suffix_array_sorts_suffixes():
     tokens = np.random.default_rng(1).integers(0, 3, 200)
     assert list(main_text.suffix_array(tokens)) == sorted(range(200), key=lambda k: list(tokens[k:]))
