@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.llm import decontamination, language_model, license_scan, line_templates, main_text, near_duplicates, quality_rules, source_mix, token_count, web_archive
+from reelhouse.llm import (centroid_clusters, decontamination, item_search, language_model, license_scan, line_templates, main_text,
+                           near_duplicates, quality_rules, source_mix, token_count, url_filter, web_archive)
 from reelhouse.session import Outputs, tune
 
 
@@ -77,5 +78,20 @@ def score_with_language_model(spark: SparkSession, folder: str, tokenizer: str |
         return language_model.score_documents(_read(spark, folder, "documents"), file.read())
 
 
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return item_search.search(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, with its distance and the clusters' inertia."""
+    return centroid_clusters.cluster(_read(spark, folder, "embeddings"), Outputs(spark, "clusters"))
+
+
+def filter_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every page is allowed or blocked, and by which rule."""
+    return url_filter.judge(_read(spark, folder, "pages"))
+
+
 def _tokenizer(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
