@@ -97,6 +97,7 @@ class Outputs:
         self.spark = spark
         base = (root or shared_root(spark)).rstrip("/")
         self.path = f"{base}/{job}-{uuid.uuid4().hex}"
+        self.written: set[str] = set()
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -109,4 +110,11 @@ class Outputs:
             df.write.mode("errorifexists").parquet(path)
         finally:
             self.spark.conf.set(_REMOVE_SHUFFLES, before)
+        self.written.add(name)
         return self.spark.read.parquet(path)
+
+    def remove(self, name: str) -> None:
+        """Delete a table that this run wrote and that no later step reads."""
+        self.written.remove(name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.table_path(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
