@@ -457,6 +457,17 @@ def apply_file_requests(spark: SparkSession, root: str, namespace: str = LIBRARY
     )
 
 
+def replay_file_log(spark: SparkSession, root: str, namespace: str = LIBRARY_NAMESPACE) -> DataFrame:
+    """Answer the whole document service log in request order; write the grants and the library it leaves."""
+    from reelhouse.operators import documents
+
+    s = _store(spark, root)
+    out = Outputs(spark, "replay_file_log")
+    return _publish(
+        spark, "replay_file_log", documents.replay_file_log(s.file_requests, s.library_files, namespace, out.write), out=out
+    )
+
+
 def export_libraries_tsv(spark: SparkSession, root: str) -> DataFrame:
     """Write every owner's library as tab-separated text and read the folder back."""
     from reelhouse.sources import tsv

@@ -10,11 +10,14 @@ column expression, so grants are issued and verified for whole logs at once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions import ids
 from reelhouse.functions import text as T
+from reelhouse.operators.history import points_in_spans, with_latest
 
 _GRANT = r"(?s)^([^.]+)\.(.*)\.([^.]*)\.([^.]*)$"
 
@@ -34,6 +37,14 @@ def sign_grant(owner: Column, name: Column, expiry: Column, namespace: str) -> C
     return ids.uuid5(F.concat_ws(".", owner, name, expiry), namespace)
 
 
+def signed_grant(namespace: str) -> Column:
+    """The grant that answers a request with owner_id, name, ts and minutes (NULL as 1)."""
+    minutes = F.coalesce(F.col("minutes"), F.lit(1)).cast("bigint")
+    expiry = (ids.epoch_seconds(F.col("ts")) + F.lit(60) * minutes).cast("string")
+    signature = sign_grant(F.col("owner_id"), F.col("name"), expiry, namespace)
+    return F.concat_ws(".", F.col("owner_id"), F.col("name"), expiry, signature)
+
+
 def issue_share_grants(
     file_requests: DataFrame, library_files: DataFrame, namespace: str
 ) -> DataFrame:
@@ -45,23 +56,15 @@ def issue_share_grants(
     """
     grants = file_requests.filter(F.col("action") == "grant")
     files = library(library_files).select("owner_id", "name", F.lit(True).alias("exists"))
-    expiry = (
-        ids.epoch_seconds(F.col("ts")) + F.lit(60) * F.coalesce(F.col("minutes"), F.lit(1)).cast("bigint")
-    ).cast("string")
     decided = grants.join(files, ["owner_id", "name"], "left").withColumn(
         "status",
         F.when(~from_owner(F.col("token"), F.col("owner_id"), namespace), "FORBIDDEN")
         .when(F.col("exists").isNull(), "NOT_FOUND")
         .otherwise("OK"),
     )
-    token = F.concat_ws(
-        ".",
-        F.col("owner_id"),
-        F.col("name"),
-        expiry,
-        sign_grant(F.col("owner_id"), F.col("name"), expiry, namespace),
+    return decided.select(
+        "seq", "status", F.when(F.col("status") == "OK", signed_grant(namespace)).alias("share_token")
     )
-    return decided.select("seq", "status", F.when(F.col("status") == "OK", token).alias("share_token"))
 
 
 def check_grants(reads: DataFrame, files: DataFrame, namespace: str) -> DataFrame:
@@ -149,6 +152,62 @@ def list_file_requests(
     )
 
 
+def _as_they_stand(requests: DataFrame, library_files: DataFrame, namespace: str) -> DataFrame:
+    """Requests on files, each with its file as the earlier ones left it.
+
+    Adds ``owned`` (the owner asks), ``exists``, ``visibility_now``, ``written_at`` (seq of the request
+    that wrote the content, NULL as long as it is the stored one) and ``marked_at`` (seq of the
+    file's latest creation or removal by its owner). Contents are not carried along.
+    """
+    owned = F.col("owned")
+    creates, modifies, removes = (owned & (F.col("action") == a) for a in ("create", "modify", "remove"))
+    requests = requests.drop("content").withColumn("owned", from_owner(F.col("token"), F.col("owner_id"), namespace))
+    # Modifying an absent file changes nothing, but is harmless here: the file next exists by a later creation.
+    states = with_latest(requests, ["owner_id", "name"], {
+        "made": F.when(creates | removes, creates),
+        "marked_at": F.when(creates | removes, F.col("seq")),
+        "written_at": F.when(creates | modifies, F.col("seq")),
+        "shown_as": F.when(creates, F.coalesce("visibility", F.lit("private"))).when(modifies, F.col("visibility")),
+    })
+    stored = library(library_files).select("owner_id", "name", F.lit(True).alias("stored"), F.col("visibility").alias("stored_visibility"))
+    return states.join(stored, ["owner_id", "name"], "left").withColumns({
+        "exists": F.coalesce("made", "stored", F.lit(False)),
+        "visibility_now": F.coalesce("shown_as", "stored_visibility"),
+    }).drop("made", "shown_as", "stored", "stored_visibility")
+
+
+def _library_after(decided: DataFrame, file_requests: DataFrame, library_files: DataFrame) -> DataFrame:
+    """The library after the accepted changes among ``decided`` (seq, action, owner_id, name, visibility, status).
+
+    ``since`` is the seq of the file's last creation, NULL if it is older than the log.
+    """
+    writes = decided.filter((F.col("status") == "OK") & F.col("action").isin("create", "modify", "remove"))
+    creates, removes = F.col("action") == "create", F.col("action") == "remove"
+    last = writes.groupBy("owner_id", "name").agg(
+        F.max_by(creates, F.when(creates | removes, F.col("seq"))).alias("made"),
+        F.max(F.when(creates, F.col("seq"))).alias("since"),
+        F.max(F.when(~removes, F.col("seq"))).alias("written_at"),
+        F.max_by(
+            F.coalesce("visibility", F.lit("private")), F.when(creates | (~removes & F.col("visibility").isNotNull()), F.col("seq"))
+        ).alias("shown_as"),
+    )
+    stored = library(library_files).select("owner_id", "name", F.lit(True).alias("stored"), F.col("visibility").alias("stored_visibility"), F.col("content").alias("stored_content"))
+    files = stored.join(last, ["owner_id", "name"], "full").filter(F.coalesce("made", "stored", F.lit(False)))
+    return files.join(_written(file_requests), "written_at", "left").select(
+        "owner_id",
+        "name",
+        F.coalesce("shown_as", "stored_visibility").alias("visibility"),
+        F.when(F.col("written_at").isNull(), F.col("stored_content")).otherwise(F.col("written")).alias("content"),
+        "since",
+    )
+
+
+def _written(file_requests: DataFrame) -> DataFrame:
+    """The content that each creation and modification writes, NULL as empty."""
+    writes = file_requests.filter(F.col("action").isin("create", "modify"))
+    return writes.select(F.col("seq").alias("written_at"), F.coalesce("content", F.lit("")).alias("written"))
+
+
 def apply_file_requests(
     file_requests: DataFrame, library_files: DataFrame, namespace: str
 ) -> dict[str, DataFrame]:
@@ -158,67 +217,91 @@ def apply_file_requests(
     the file does not exist at that point; else OK. A create inserts or
     overwrites (NULL content as empty, NULL visibility as private); a modify
     replaces the content and, when given, the visibility; a remove deletes.
-
-    Whether a file exists before a request depends only on the latest earlier
-    create or remove of the same file, found with a window over that file's
-    requests, so no state machine is needed.
     """
     writes = file_requests.filter(F.col("action").isin("create", "modify", "remove"))
-    owned = from_owner(F.col("token"), F.col("owner_id"), namespace)
-    start = library(library_files).select(
-        "owner_id",
-        "name",
-        F.lit(True).alias("existed"),
-        F.col("visibility").alias("vis0"),
-        F.col("content").alias("content0"),
-    )
-    typed = writes.withColumn("owned", owned).join(start, ["owner_id", "name"], "left")
-    per_file = Window.partitionBy("owner_id", "name").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    marker = F.when(F.col("owned") & F.col("action").isin("create", "remove"), F.col("action"))
-    last_marker = F.last(marker, ignorenulls=True).over(per_file)
-    exists_before = F.when(last_marker.isNull(), F.coalesce(F.col("existed"), F.lit(False))).otherwise(
-        last_marker == "create"
-    )
-    decided = typed.withColumn("exists_before", exists_before).withColumn(
+    decided = _as_they_stand(writes, library_files, namespace).withColumn(
         "status",
         F.when(~F.col("owned"), "FORBIDDEN")
-        .when((F.col("action") != "create") & ~F.col("exists_before"), "NOT_FOUND")
+        .when((F.col("action") != "create") & ~F.col("exists"), "NOT_FOUND")
         .otherwise("OK"),
     )
-    ok = decided.filter(F.col("status") == "OK")
-    sets_content = F.col("action").isin("create", "modify")
-    sets_vis = (F.col("action") == "create") | (
-        (F.col("action") == "modify") & F.col("visibility").isNotNull()
-    )
-    final = ok.groupBy("owner_id", "name").agg(
-        F.max_by(F.col("action"), F.when(F.col("action").isin("create", "remove"), F.col("seq"))).alias(
-            "last_marker"
-        ),
-        F.max_by(
-            F.coalesce(F.col("content"), F.lit("")), F.when(sets_content, F.col("seq"))
-        ).alias("new_content"),
-        F.max(F.when(sets_content, F.col("seq"))).alias("content_seq"),
-        F.max_by(
-            F.coalesce(F.col("visibility"), F.lit("private")), F.when(sets_vis, F.col("seq"))
-        ).alias("new_vis"),
-        F.max(F.when(sets_vis, F.col("seq"))).alias("vis_seq"),
-    )
-    merged = start.join(final, ["owner_id", "name"], "full")
-    exists_after = F.when(F.col("last_marker").isNull(), F.coalesce(F.col("existed"), F.lit(False))).otherwise(
-        F.col("last_marker") == "create"
-    )
-    new_library = merged.filter(exists_after).select(
-        "owner_id",
-        "name",
-        F.when(F.col("vis_seq").isNotNull(), F.col("new_vis")).otherwise(F.col("vis0")).alias("visibility"),
-        F.when(F.col("content_seq").isNotNull(), F.col("new_content"))
-        .otherwise(F.col("content0"))
-        .alias("content"),
-    )
+    new_library = _library_after(decided, file_requests, library_files).drop("since")
     return {
         "result": new_library,
         "statuses": decided.select("seq", "action", "owner_id", "name", "status"),
         "library_files": new_library,
     }
+
+
+def replay_file_log(
+    file_requests: DataFrame, library_files: DataFrame, namespace: str, persist: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Answer every request of the document service by the library as it stands at its turn.
+
+    Statuses, the first that applies: FORBIDDEN (anything but a read by someone other than the owner),
+    NOT_FOUND (modify, remove, grant or read of an absent file), FORBIDDEN (a read that neither a public
+    file nor ownership or a valid grant of a private one allows), OK. Accepted reads return the content,
+    accepted listings the owner's file names in order. ``persist(name, df)`` writes a table and reads it back.
+
+    Returns ``result`` (seq, action, status, content, names), the ``grants`` issued and the new ``library_files``.
+    """
+    decisions = persist("decisions", _decide(file_requests, library_files, namespace))
+    after = persist("library_after", _library_after(decisions, file_requests, library_files))
+    listed = persist("listings", _listings(decisions, after, library_files))
+    stored = library(library_files).select("owner_id", "name", F.col("content").alias("stored_content"))
+    reads = decisions.filter((F.col("action") == "read") & (F.col("status") == "OK"))
+    contents = (
+        reads.filter(F.col("written_at").isNull()).join(stored, ["owner_id", "name"]).select("seq", F.col("stored_content").alias("content"))
+        .unionAll(reads.join(_written(file_requests), "written_at").select("seq", "written"))
+    )
+    result = decisions.select("seq", "action", "status").join(contents, "seq", "left").join(listed, "seq", "left")
+    grants = decisions.filter((F.col("action") == "grant") & (F.col("status") == "OK"))
+    return {
+        "result": result.select("seq", "action", "status", "content", "names"),
+        "grants": grants.select("seq", "owner_id", "name", signed_grant(namespace).alias("share_token")),
+        "library_files": after.drop("since"),
+    }
+
+
+def _decide(file_requests: DataFrame, library_files: DataFrame, namespace: str) -> DataFrame:
+    """Every request with its status and the state of its file. For listings the file's state means nothing."""
+    states = _as_they_stand(file_requests, library_files, namespace)
+    # The check asks for a non-NULL ``exists`` where there is a file.
+    checked = check_grants(states.withColumns({"is_there": F.col("exists"), "exists": F.when(F.col("exists"), True)}), states, namespace)
+    readable = (F.col("visibility_now") == "public") | (
+        (F.col("visibility_now") == "private") & (F.col("owned") | F.coalesce(F.col("grant_reason") == "OK", F.lit(False)))
+    )
+    status = (
+        F.when((F.col("action") != "read") & ~F.col("owned"), "FORBIDDEN")
+        .when(F.col("action").isin("modify", "remove", "grant", "read") & ~F.col("is_there"), "NOT_FOUND")
+        .when((F.col("action") == "read") & ~F.coalesce(readable, F.lit(False)), "FORBIDDEN")
+        .otherwise("OK")
+    )
+    return checked.select(
+        "seq", "ts", "action", "owner_id", "name", "visibility", "minutes", status.alias("status"), F.col("is_there").alias("existed"), "marked_at", "written_at"
+    )
+
+
+def _listings(decisions: DataFrame, after: DataFrame, library_files: DataFrame) -> DataFrame:
+    """``seq`` and ``names`` of every accepted listing.
+
+    An owner's names change only when a file is created or removed, so all listings between two such
+    requests share one answer. A file is there from one creation to the next creation or removal.
+    """
+    accepted = decisions.filter(F.col("status") == "OK")
+    changes = accepted.filter(F.col("action").isin("create", "remove"))
+    first, last = changes.agg(F.min("seq"), F.max("seq")).first()
+    first, end = (0, 1) if first is None else (first, last - first + 2)
+    # Positions: 0 before the first change, then the changes' seqs from 1 on.
+    place = lambda seq: F.coalesce(F.col(seq) - first + 1, F.lit(0).cast("bigint"))
+
+    turns = accepted.filter(F.col("action").isin("create", "remove", "list")).select("seq", "action", "owner_id")
+    turns = with_latest(turns, ["owner_id"], {"changed_at": F.when(F.col("action") != "list", F.col("seq"))})
+    lists = turns.filter(F.col("action") == "list").select("seq", "owner_id", place("changed_at").alias("at"))
+    ended = changes.filter("existed").select("owner_id", "name", place("marked_at").alias("start"), place("seq").alias("stop"))
+    current = after.select("owner_id", "name", place("since").alias("start"), F.lit(end).cast("bigint").alias("stop"))
+    spans = ended.unionAll(current)
+    names = points_in_spans(lists.select("owner_id", "at").distinct(), spans, ["owner_id"], end).groupBy("owner_id", "at").agg(
+        F.sort_array(F.collect_list("name")).alias("names")
+    )
+    return lists.join(names, ["owner_id", "at"], "left").select("seq", F.coalesce("names", F.array().cast("array<string>")).alias("names"))
