@@ -544,7 +544,7 @@ def stream_cart_state(spark: SparkSession, root: str) -> DataFrame:
     changes = S.stock_changes(spark, out.table_path("outcomes"))
     films = s.films.join(changes, "movie_id", "left").select(
         *[
-            (F.col("stock") - F.coalesce(F.col("delta"), F.lit(0))).cast("int").alias("stock")
+            F.greatest(F.col("stock") - F.coalesce(F.col("delta"), F.lit(0)), F.lit(-requests.INT_MAX)).cast("int").alias("stock")
             if c == "stock"
             else F.col(c)
             for c in catalog.FILM_COLUMNS

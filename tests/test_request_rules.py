@@ -34,7 +34,7 @@ def test_requests_without_a_film_get_the_same_answer_whatever_the_chunk_size(spa
     lines, films = frame(spark, "basket_lines", [(1, 10, 2)]), frame(spark, "films", [film(10)])
     rows = [request(k, "cart_add", "t", movie_id=10) for k in range(1, 9)] + [request(9, "cart_add", "t"), request(10, "cart_remove", "t"), request(11, "cart_add", "t", body='{"quantity": 0}')]
     log = frame(spark, "request_log", rows)
-    small, large = (sorted(map(tuple, apply_cart_requests(log, members, baskets, lines, films, chunk_rows=n)["result"].collect())) for n in (3, 1000))
+    small, large = (sorted(map(tuple, apply_cart_requests(log, members, baskets, lines, films, hot_rows=n, chunk_rows=n)["result"].collect())) for n in (3, 1000))
     assert small == large
     assert [(r[0], r[4], r[5]) for r in small[7:]] == [(8, "OK", 10), (9, "NOT_FOUND", 0), (10, "MOVIE_NOT_FOUND", 0), (11, "BAD_REQUEST", 0)]
     once = {r.seq: r.status for r in cart_add_once(log, members, baskets, lines)["result"].collect()}
