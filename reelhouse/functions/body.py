@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_INTEGER = "BIGINT|INT|SMALLINT|TINYINT"
+_NUMBER = rf"{_INTEGER}|DOUBLE|FLOAT|DECIMAL\(.*"
 
 
 def parse(body: Column) -> Column:
@@ -35,39 +36,25 @@ def field(doc: Column, key: str) -> Column:
     return F.variant_get(doc, f"$.{key}", "variant")
 
 
-def kind(value: Column) -> Column:
-    """JSON kind of a value: integer, decimal, double, string, boolean, null, object,
-    array, or NULL when absent."""
-    t = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(t.isin(*_INTEGRAL), "integer")
-        .when(t.startswith("DECIMAL"), "decimal")
-        .when(t.isin("DOUBLE", "FLOAT"), "double")
-        .when(t == "STRING", "string")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "VOID", "null")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-        .otherwise("other")
-    )
-
-
-def is_present(value: Column) -> Column:
-    """Key present with a value other than JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def _is(value: Column, types: str) -> Column:
+    """Whether a value has one of the SQL types; false for an absent one."""
+    return F.coalesce(F.schema_of_variant(value).rlike(f"^({types})$"), F.lit(False))
 
 
 def is_number(value: Column) -> Column:
-    return F.coalesce(kind(value).isin("integer", "decimal", "double"), F.lit(False))
+    return _is(value, _NUMBER)
 
 
 def is_integer(value: Column) -> Column:
-    return F.coalesce(kind(value) == "integer", F.lit(False))
+    return _is(value, _INTEGER)
 
 
 def is_text(value: Column) -> Column:
-    return F.coalesce(kind(value) == "string", F.lit(False))
+    return _is(value, "STRING")
+
+
+def is_text_or_number(value: Column) -> Column:
+    return _is(value, f"STRING|{_NUMBER}")
 
 
 def as_text(value: Column) -> Column:

@@ -362,22 +362,20 @@ def retire_movies(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_rating_requests(spark: SparkSession, root: str) -> DataFrame:
     s = _store(spark, root)
-    return _publish(
-        spark,
-        "apply_rating_requests",
-        ratings.apply_rating_requests(s.request_log, s.members, s.films, s.film_ratings),
-    )
+    out = Outputs(spark, "apply_rating_requests")
+    changed = ratings.apply_rating_requests(s.request_log, s.members, s.films, s.film_ratings, out.write)
+    return _publish(spark, "apply_rating_requests", changed, out=out)
 
 
 def run_checkouts(spark: SparkSession, root: str) -> DataFrame:
     from reelhouse.operators import checkout
 
     s = _store(spark, root)
-    return _publish(
-        spark,
-        "run_checkouts",
-        checkout.run_checkouts(s.request_log, s.members, s.baskets, s.basket_lines, s.films, s.purchases),
+    out = Outputs(spark, "run_checkouts")
+    changed = checkout.run_checkouts(
+        s.request_log, s.members, s.baskets, s.basket_lines, s.films, s.purchases, out.write
     )
+    return _publish(spark, "run_checkouts", changed, out=out)
 
 
 def apply_payment_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -632,5 +630,5 @@ def answer_search_requests(spark: SparkSession, root: str) -> DataFrame:
     out = Outputs(spark, "answer_search_requests")
     return out.write(
         "answers",
-        search_requests.answer_search_requests(s.request_log, s.films, s.film_cast, s.performers),
+        search_requests.answer_search_requests(s.request_log, s.films, s.film_cast, s.performers, out.write),
     )

@@ -39,10 +39,12 @@ def distinct_requests(log: DataFrame, actions: Iterable[str] | None = None) -> D
 
     Rows sharing a seq are copies of one delivery, so any of them stands for it.
     The action filter is applied first so that it reaches the Parquet scan.
+    ``doc`` is the parsed body; as a column of its own it is parsed once, however
+    many fields are read from it, and not at all where nothing reads it.
     """
     if actions is not None:
         log = log.filter(F.col("action").isin(*actions))
-    return log.dropDuplicates(["seq"])
+    return log.dropDuplicates(["seq"]).withColumn("doc", B.parse(F.col("body")))
 
 
 def active(c: str = "active") -> Column:
@@ -82,14 +84,13 @@ def is_authorised_admin() -> Column:
     return F.coalesce(F.col("is_admin"), F.lit(False)) & F.col("user_id").isNotNull()
 
 
-def quantity(body: Column) -> Column:
-    """Quantity of a cart request, NULL when invalid.
+def quantity(body: Column, doc: Column) -> Column:
+    """Quantity of a cart request with this body and parsed body, NULL when invalid.
 
     Missing, JSON null or a NULL body mean 1; a JSON integer or text of an
     optional sign and digits (outer spaces allowed) gives its value; anything
     else, a value below 1, or a body that is not a JSON object, is invalid.
     """
-    doc = B.parse(body)
     q = B.field(doc, "quantity")
     value = (
         F.when(body.isNotNull() & ~B.is_object(doc), F.lit(None).cast("bigint"))
@@ -100,9 +101,9 @@ def quantity(body: Column) -> Column:
     return F.when((value >= 1) & (value <= INT_MAX), value.cast("int"))
 
 
-def body_ok(body: Column) -> Column:
+def body_ok(body: Column, doc: Column) -> Column:
     """A body is acceptable when it is absent or a JSON object."""
-    return body.isNull() | B.is_object(B.parse(body))
+    return body.isNull() | B.is_object(doc)
 
 
 def ingest(log: DataFrame, members: DataFrame) -> DataFrame:
@@ -114,9 +115,9 @@ def ingest(log: DataFrame, members: DataFrame) -> DataFrame:
     """
     reqs = attribute(distinct_requests(log), members)
     is_cart = F.col("action").isin(*CART_ACTIONS)
-    qty = F.when(is_cart, quantity(F.col("body")))
+    reqs = reqs.withColumn("quantity", F.when(is_cart, quantity(F.col("body"), F.col("doc"))))
     status = (
-        F.when(~body_ok(F.col("body")) | (is_cart & qty.isNull()), "BAD_REQUEST")
+        F.when(~body_ok(F.col("body"), F.col("doc")) | (is_cart & F.col("quantity").isNull()), "BAD_REQUEST")
         .when(F.col("user_id").isNull(), "USER_NOT_FOUND")
         .when(
             F.col("action").isin(*ADMIN_ACTIONS) & ~F.coalesce(F.col("is_admin"), F.lit(False)),
@@ -133,6 +134,6 @@ def ingest(log: DataFrame, members: DataFrame) -> DataFrame:
             "is_admin"
         ),
         "movie_id",
-        qty.alias("quantity"),
+        "quantity",
         status.alias("status"),
     )

@@ -127,7 +127,7 @@ def replay_cart_log_with_checkouts(
         "user_id",
         F.col("action").alias("kind"),
         "movie_id",
-        F.when(F.col("action") == "checkout", F.lit(0)).otherwise(quantity(F.col("body"))).alias("qty"),
+        F.when(F.col("action") == "checkout", F.lit(0)).otherwise(quantity(F.col("body"), F.col("doc"))).alias("qty"),
     ).filter(F.col("qty").isNotNull())
     film_facts = films.select(
         "movie_id",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas
 from reelhouse.operators import ratings, requests, search_requests
+from reelhouse.session import Outputs
 from reelhouse.streaming import jobs as S
 from tests.helpers import film, frame, member, request
 
@@ -134,13 +135,14 @@ def test_logged_searches_match_brute_force(spark):
         {}, {"title": "lo"}, {"title": "LO_"}, {"title": "%"}, {"genre": ""}, {"genre": "dra"},
         {"year": "2001"}, {"year": "x"}, {"year": ""}, {"actor": "ren"}, {"actor": "ren", "title": "o"},
         {"actors": "Ana Ren, Bo"}, {"actors": "Ana Ren,Ana Ren"}, {"actors": " , "}, {"N": "2"}, {"N": "0"},
-        {"title": "ñ"}, {"title": "e", "N": "1"},
+        {"title": "ñ"}, {"title": "e", "N": "1"}, {"title": "%", "N": "3"}, {"title": "____"}, {"actor": "%"}, {"actor": "_", "year": " 2001 "},
+        {"actors": "Ana Ren", "year": "x", "title": "none", "N": " +1 "}, {"year": "99999999999999999999"}, {"genre": "drama", "actor": "", "N": ""},
     ]
     log = frame(spark, "request_log", [request(i + 1, "search", "t", body=b) for i, b in enumerate(bodies)]
                 + [request(99, "search", "t", body='{"N": 3}')])
     got = {}
     for r in search_requests.answer_search_requests(
-        log, frame(spark, "films", films_rows), frame(spark, "film_cast", cast_rows), frame(spark, "performers", perf_rows)
+        log, frame(spark, "films", films_rows), frame(spark, "film_cast", cast_rows), frame(spark, "performers", perf_rows), Outputs(spark, "test").write
     ).collect():
         got.setdefault(r.seq, []).append((r.pos, r.movie_id))
     for i, b in enumerate(bodies):
