@@ -521,7 +521,7 @@ def stream_rating_stats(spark: SparkSession, root: str) -> DataFrame:
             out.table_path("stats"),
             out.table_path("_checkpoint"),
         )
-    return S.rating_stats_result(spark, out.table_path("stats"))
+    return S.rating_stats_result(spark, out.table_path("stats"), s.film_ratings)
 
 
 def stream_cart_state(spark: SparkSession, root: str) -> DataFrame:

@@ -31,9 +31,6 @@ CART_ACTIONS = ("cart_add", "cart_remove")
 INT_MAX = 2147483647
 
 
-SENDER_PARTS = 8
-
-
 def distinct_requests(log: DataFrame, actions: Iterable[str] | None = None) -> DataFrame:
     """One row per distinct seq, optionally restricted to some actions.
 
@@ -70,14 +67,13 @@ def token_owners(members: DataFrame) -> DataFrame:
 def attribute(requests: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``user_id`` and ``is_admin`` of the member who sent each request.
 
-    Requests are skewed by sender (one reseller sends a large share). Every
-    sender's requests are dealt into SENDER_PARTS parts by seq and the one row of
-    their token is copied to each, so no task gets a whole hot sender, nor all
-    requests without a token.
+    Requests are skewed by sender: one reseller sends a large share, and many have no
+    token. Adaptive execution measures the partitions of this join and splits those that
+    a busy sender fills into as many tasks as their size asks for, copying the sender's one row.
     """
-    owners = token_owners(members).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SENDER_PARTS - 1))))
-    dealt = requests.withColumn("part", F.pmod(F.xxhash64("seq"), F.lit(SENDER_PARTS)).cast("int"))
-    return dealt.join(owners, ["token", "part"], "left").drop("part")
+    # The key is computed anew, as only sides that were shuffled for the join itself are split.
+    owners = token_owners(members).withColumn("token", F.concat("token", F.lit("")))
+    return requests.join(owners, "token", "left")
 
 
 def is_authorised_admin() -> Column:

@@ -50,7 +50,7 @@ def test_ingest_stream_equals_batch_across_restart(spark, tmp_path):
 def test_rating_stream_equals_batch(spark, tmp_path):
     members = frame(spark, "members", [member("a", "ta"), member("b", "tb")])
     films = frame(spark, "films", [film(1), film(2)])
-    stored = frame(spark, "film_ratings", [("a", 1, Decimal("7.00")), ("b", 2, Decimal("4.00"))])
+    stored = frame(spark, "film_ratings", [("a", 1, Decimal("7.00")), ("b", 2, Decimal("4.00")), ("b", 2, Decimal("9.00")), ("b", 1, None), ("c", 1, Decimal("4.29"))])
     rows = [
         request(5, "rate", "ta", body={"movieid": 1, "rating": 2}),
         request(3, "rate", "ta", body={"movieid": 1, "rating": 9}),
@@ -64,10 +64,10 @@ def test_rating_stream_equals_batch(spark, tmp_path):
     S.run_rating_stats(S.request_stream(spark, src, files_per_batch=1), members, films, stored, sink, ck)
     _write_batches(spark, rows[3:], src)
     S.run_rating_stats(S.request_stream(spark, src, files_per_batch=1), members, films, stored, sink, ck)
-    streamed = {r.movie_id: (r.rating, r.votes) for r in S.rating_stats_result(spark, sink).collect()}
+    streamed = {r.movie_id: (r.rating, r.votes) for r in S.rating_stats_result(spark, sink, stored).collect()}
     batch = ratings.apply_rating_requests(frame(spark, "request_log", rows), members, films, stored)["result"]
     assert streamed == {r.movie_id: (r.rating, r.votes) for r in batch.collect()}
-    assert streamed[1] == (Decimal("4.28"), 2)
+    assert streamed[1] == (Decimal("4.28"), 3)
 
 
 def _like(value, pattern):
