@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import audits, carts, catalog, members, orders, ratings, requests
+from reelhouse.operators import audits, carts, catalog, members, orders, ratings, requests, visits
 from reelhouse.session import Outputs, tune
 from reelhouse.sources.store import Store
 
@@ -231,6 +231,12 @@ def ingest_request_log(spark: SparkSession, root: str) -> DataFrame:
     return typed
 
 
+def shopping_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Every member's visits, with how far each one got."""
+    s = _store(spark, root)
+    return visits.shopping_visits(s.request_log, s.members)
+
+
 # ---------------------------------------------------------------- changes
 
 # Namespace of the document library and member tokens (version 5 UUIDs).

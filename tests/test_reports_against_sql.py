@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from reelhouse import jobs
-from reelhouse.operators import audits, carts, catalog, members, orders, ratings
+from reelhouse.operators import audits, carts, catalog, members, orders, ratings, visits
 
 TABLES = [
     "films", "performers", "film_cast", "members", "baskets", "basket_lines",
@@ -44,6 +44,7 @@ CASES = [
     (jobs.cart_status, carts.CART_STATUS_SQL),
     (jobs.audit_stored_totals, audits.AUDIT_STORED_TOTALS_SQL),
     (jobs.publish_sales_reports, orders.SALES_REPORT_INDEX_SQL),
+    (jobs.shopping_visits, visits.SHOPPING_VISITS_SQL),
     (jobs.audit_orphans, audits.AUDIT_ORPHANS_SQL),
 ]
 
