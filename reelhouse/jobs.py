@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse import schemas
 from reelhouse.operators import audits, carts, catalog, members, orders, ratings, requests, visits
 from reelhouse.session import Outputs, tune
 from reelhouse.sources.store import Store
@@ -250,13 +251,14 @@ def _publish(
     result_key: str = "result",
     out: Outputs | None = None,
 ) -> DataFrame:
-    """Write every changed table and the result to one fresh folder; return the result."""
+    """Write every changed table, its columns in their declared order, and the result to one fresh folder; return the result."""
     out = out or Outputs(spark, job)
-    written = {}
     for name, df in changed.items():
         if name == result_key:
             continue
-        written[name] = out.write(name, df)
+        if name in schemas.TABLES:
+            df = df.select(*schemas.TABLES[name].names)
+        out.write(name, df)
     return out.write(result_key, changed[result_key])
 
 

@@ -1,23 +1,25 @@
 """Cart changes and checkouts replayed together in request order.
 
-A checkout pays for the carts as they stand at its turn, so additions and
-removals before it count and those after it go to the fresh cart it opens.
-Each member's requests form one ordered history: members are
-hash-partitioned, sorted by (member, seq) inside each partition, and one
-Python pass per partition folds every member's history with a small state
-(balance, open cart id, its lines and their prices).
+A checkout pays for all of the member's carts as they stand at its turn, so additions
+and removals before it count and those after it go to the fresh cart it opens. Additions
+and removals act on the member's newest cart. Each member's requests form one ordered
+history: members are hash-partitioned, sorted by (member, seq) inside each partition, and
+one Python pass per partition folds every member's history with a small state (balance,
+newest cart, its lines, and what the older carts cost).
 """
 
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from reelhouse.operators.accounts import _next_cart_id
+from reelhouse.operators.cart_requests import ADD, REMOVE, fold_line
 from reelhouse.operators.carts import effective_discount
 from reelhouse.operators.requests import CART_ACTIONS, attribute, distinct_requests, quantity
 
@@ -39,69 +41,56 @@ _CENT = Decimal("0.01")
 
 
 def _replay_partition(batches, base: int):
-    user = None
-    lines: dict = {}
-    prices: dict = {}
-    balance = Decimal(0)
-    discount = 0
-    cart = None
+    """Fold the members' histories. A member's stored lines come first, as rows of kind "line"."""
+    user, balance, discount, cart = None, Decimal(0), 0, None
+    lines: dict[int, int] = {}  # quantities in the newest cart
+    prices: dict[int, Decimal] = {}  # prices of its films; films that no longer exist have none
+    older = Decimal(0)  # cost of what lies in the member's other carts
     for pdf in batches:
         rows = []
         for r in pdf.itertuples(index=False):
             if r.user_id != user:
-                user, lines, prices = r.user_id, {}, {}
-                balance = Decimal(r.balance) if r.balance is not None else Decimal(0)
-                discount = int(r.discount)
+                user, lines, prices, older = r.user_id, {}, {}, Decimal(0)
+                balance, discount = r.balance or Decimal(0), int(r.discount)
                 cart = None if pd.isna(r.cart0) else int(r.cart0)
+            movie = None if pd.isna(r.movie_id) else int(r.movie_id)
+            if r.price_known:
+                prices[movie] = r.price or Decimal(0)
             if r.kind == "line":
-                lines[r.movie_id] = lines.get(r.movie_id, 0) + int(r.qty)
-                prices[r.movie_id] = Decimal(r.price) if r.price is not None else Decimal(0)
+                if r.cart_id == cart:
+                    lines[movie] = int(r.qty)
+                else:
+                    older += prices.get(movie, 0) * int(r.qty)
                 continue
-            held = order_id = total = None
+            status, held, order, total = "OK", None, None, None
             if r.kind == "checkout":
-                gross = sum((prices[m] * q for m, q in lines.items() if m in prices), Decimal(0))
-                net = (gross * (100 - discount) / 100).quantize(_CENT, rounding=ROUND_HALF_UP)
-                total = net
-                if balance < net:
+                gross = older + sum(prices.get(m, 0) * q for m, q in lines.items())
+                total = (gross * (100 - discount) / 100).quantize(_CENT, rounding=ROUND_HALF_UP)
+                if balance < total:
                     status = "INSUFFICIENT_BALANCE"
                 elif cart is None:
                     status = "CREATE_ORDER_FAILED"
                 else:
-                    status, order_id = "OK", cart
-                    balance -= net
-                    lines, prices = {}, {}
-                    cart = base + int(r.seq)
+                    order, cart = cart, base + int(r.seq)
+                    balance -= total
+                    lines, older = {}, Decimal(0)
+            elif pd.isna(r.qty):
+                status = "BAD_REQUEST"
+            elif cart is None:
+                status = "NOT_FOUND"
+            elif movie is None:
+                status = "NOT_FOUND" if r.kind == "cart_add" else "MOVIE_NOT_FOUND"
             else:
-                q = int(r.qty)
-                have = lines.get(r.movie_id)
-                if cart is None:
-                    status = "NOT_FOUND"
-                elif r.kind == "cart_add":
-                    if have is not None:
-                        lines[r.movie_id] = have + q
-                        status = "OK"
-                    elif r.available:
-                        lines[r.movie_id] = q
-                        if r.price_known:
-                            prices[r.movie_id] = Decimal(r.price) if r.price is not None else Decimal(0)
-                        status = "OK"
-                    else:
-                        status = "NOT_FOUND"
-                else:
-                    if have is None:
-                        status = "MOVIE_NOT_FOUND"
-                    elif q > have:
-                        status = "TOO_MANY_MOVIES"
-                    elif q == have:
-                        del lines[r.movie_id]
-                        status = "OK"
-                    else:
-                        lines[r.movie_id] = have - q
-                        status = "OK"
-                held = lines.get(r.movie_id, 0) if cart is not None else None
-            rows.append((int(r.seq), user, r.kind, None if pd.isna(r.movie_id) else int(r.movie_id), status, held, order_id, total, balance))
+                op = ADD if r.kind == "cart_add" else REMOVE
+                (status,), _, _, exists, left = fold_line(np.array([op]), np.array([int(r.qty)]), movie in lines, lines.get(movie, 0), bool(r.available))
+                lines.pop(movie, None)
+                if exists:
+                    lines[movie] = left
+            if r.kind != "checkout" and cart is not None:
+                held = lines.get(movie, 0)
+            rows.append((int(r.seq), user, r.kind, movie, status, held, order, total, balance))
         if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in OUTCOME.fields])
+            yield pd.DataFrame(rows, columns=OUTCOME.names)
 
 
 def replay_cart_log_with_checkouts(
@@ -112,66 +101,47 @@ def replay_cart_log_with_checkouts(
     basket_lines: DataFrame,
     purchases: DataFrame,
 ) -> DataFrame:
-    """Per request: status, and for cart changes the quantity held after it, for
+    """Per cart request and checkout: status, and for cart changes the quantity held after it, for
     checkouts the order id and total, with the balance after it.
 
-    Only requests from active members with a valid quantity take part; the
-    others change nothing. Cart lines of films that no longer exist are kept in
-    the cart but priced at nothing, as in a standalone checkout.
+    Statuses are those of the cart replay and of checkouts. Requests without an active sender
+    are BAD_REQUEST or USER_NOT_FOUND and change nothing. Cart lines of films that no longer
+    exist stay in the cart but cost nothing, as in a standalone checkout.
     """
-    reqs = attribute(distinct_requests(log, list(CART_ACTIONS) + ["checkout"]), members).filter(
-        F.col("user_id").isNotNull()
-    )
-    reqs = reqs.select(
+    reqs = attribute(distinct_requests(log, [*CART_ACTIONS, "checkout"]), members).select(
         "seq",
         "user_id",
         F.col("action").alias("kind"),
         "movie_id",
         F.when(F.col("action") == "checkout", F.lit(0)).otherwise(quantity(F.col("body"), F.col("doc"))).alias("qty"),
-    ).filter(F.col("qty").isNotNull())
-    film_facts = films.select(
-        "movie_id",
-        "price",
-        F.coalesce(F.col("available"), F.lit(False)).alias("available"),
-        F.lit(True).alias("price_known"),
     )
-    user_facts = members.select(
-        "user_id", "balance", effective_discount(F.col("discount")).alias("discount")
-    ).join(
-        baskets.groupBy("user_id").agg(F.max("cart_id").alias("cart0")), "user_id", "left"
+    film_facts = films.select(
+        "movie_id", "price", F.coalesce(F.col("available"), F.lit(False)).alias("available"), F.lit(True).alias("price_known")
     )
-    start_lines = (
-        basket_lines.join(baskets.select("cart_id", "user_id"), "cart_id")
-        .join(reqs.select("user_id").distinct(), "user_id", "left_semi")
+    newest = baskets.groupBy("user_id").agg(F.max("cart_id").alias("cart0"))
+    user_facts = members.select("user_id", "balance", effective_discount(F.col("discount")).alias("discount")).join(newest, "user_id", "left")
+    known = reqs.filter(F.col("user_id").isNotNull())
+    stored = (
+        basket_lines.dropDuplicates(["cart_id", "movie_id"])
+        .join(baskets.select("cart_id", "user_id"), "cart_id")
+        .join(known.select("user_id").distinct(), "user_id", "left_semi")
         .select(
-            F.lit(-1).cast("long").alias("seq"),
-            "user_id",
-            F.lit("line").alias("kind"),
-            "movie_id",
-            F.coalesce(F.col("quantity"), F.lit(1)).alias("qty"),
+            F.lit(None).cast("bigint").alias("seq"), "user_id", F.lit("line").alias("kind"), "movie_id", F.coalesce(F.col("quantity"), F.lit(1)).alias("qty"), "cart_id"
         )
     )
     events = (
-        reqs.unionByName(start_lines)
+        known.unionByName(stored, allowMissingColumns=True)
         .join(film_facts, "movie_id", "left")
         .join(user_facts, "user_id")
-        .select(
-            "seq",
-            "user_id",
-            "kind",
-            "movie_id",
-            "qty",
-            "price",
-            F.coalesce(F.col("available"), F.lit(False)).alias("available"),
-            F.coalesce(F.col("price_known"), F.lit(False)).alias("price_known"),
-            "balance",
-            "discount",
-            "cart0",
-        )
+        .fillna(False, ["available", "price_known"])
     )
     base = _next_cart_id(baskets, purchases)
-    return (
+    replayed = (
         events.repartition("user_id")
-        .sortWithinPartitions("user_id", "seq")
+        .sortWithinPartitions("user_id", F.asc_nulls_first("seq"))
         .mapInPandas(lambda it: _replay_partition(it, base), OUTCOME)
     )
+    unknown = reqs.filter(F.col("user_id").isNull()).select(
+        "seq", "user_id", F.col("kind").alias("action"), "movie_id", F.when(F.col("qty").isNull(), "BAD_REQUEST").otherwise("USER_NOT_FOUND").alias("status")
+    )
+    return replayed.unionByName(unknown, allowMissingColumns=True)
