@@ -27,8 +27,14 @@ TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
 #: Elements that never hold main text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "svg", "header"}
-#: Words in class, id or role that mark an element as something beside the text.
-BESIDE = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*(?<![a-z])(?:ads?|advert\w*|banner|cookies?|notice|consent|comments?|sidebar|menu|nav|navigation|promo|sponsor\w*|newsletter|subscribe|share|social|related|breadcrumbs?|footer)(?![a-z])""", re.I)
+ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+#: Names in class, id or role of elements beside the text, alone or as parts like in site-footer and comment-list.
+BESIDE = re.compile(r"""(?:(?:site|page|main|top|bottom|left|right|global|user|reader|post|article|cookie)[-_])?
+    (?:ads?|advert\w*|banner|cookies?|notice|consent|comments?|sidebar|menu|nav|navigation|promo|sponsor\w*|newsletter|subscribe|share|social|related|breadcrumbs?|footer)
+    (?:[-_](?!free).*)?""", re.I | re.X)
+#: Elements that end without an end tag when one of these begins.
+BLOCKS = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr", "tbody", "tfoot"}, "option": {"option"}}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
@@ -36,17 +42,49 @@ STREAM_WORDS = 200_000  # words of one host that are compared in one task
 LONGEST_COPY = 0.75  # a page with more of its words shared is a copy, and kept
 
 
+def is_beside(attributes: str) -> bool:
+    """Whether class, id or role names an element as something beside the text."""
+    return any(BESIDE.fullmatch(name) for found in ATTRIBUTE.findall(attributes) for name in "".join(found).split())
+
+
+class Skipped:
+    """An element beside the text, and the elements open in it. It ends with its end tag, with that of an element
+    around it, or, where HTML leaves out the end tag, with what follows it."""
+
+    def __init__(self, name: str, named: bool):
+        self.open = [name]
+        self.named = named  # by its class, id or role; else by the element itself
+
+    def ends_before(self, name: str, ends: bool, beside: bool) -> bool:
+        """Whether a tag lies behind the element."""
+        if ends:
+            return name not in self.open and name not in ("p", "br")
+        # An article in a menu or header that was never closed is the page's own; one in a named box is a teaser or a comment.
+        return name in ENDED_BY.get(self.open[0], ()) and len(self.open) == 1 or name in ("article", "main") and not self.named and not beside
+
+    def take(self, name: str, ends: bool) -> bool:
+        """Pass over a tag in the element; tells whether it ends the element."""
+        if ends and name in self.open:
+            del self.open[len(self.open) - 1 - self.open[::-1].index(name):]
+        elif not ends and name not in VOID:
+            while name in ENDED_BY.get(self.open[-1], ()) and len(self.open) > 1:
+                self.open.pop()
+            self.open.append(name)
+        return not self.open
+
+
 def blocks_of(html: str) -> tuple[list[str], bool]:
     """Text blocks in page order, and whether markup settles that they are the main text.
 
     With an article or main element, its blocks; else all blocks that aren't beside the text.
+    Inline elements are part of the text around them, whatever their class.
     """
     inside: list[str] = []
     outside: list[str] = []
     held: list[str] = []
     depth = at = 0
     settled = False
-    skipped, nested = "", 0
+    skipped: Skipped | None = None
 
     def close() -> None:
         if held:
@@ -62,31 +100,28 @@ def blocks_of(html: str) -> tuple[list[str], bool]:
         if not found[2]:
             continue
         name, ends = found[2].lower(), bool(found[1])
+        if name in RAW and not ends:
+            close()
+            end = re.compile(f"</{name}", re.I).search(html, at)
+            at = end.start() if end else len(html)
+            continue
+        if name in INLINE or name in RAW:
+            continue
+        beside = not ends and name not in ("main", "body", "html") and is_beside(found[3])
         if skipped:
-            if name == skipped:
-                nested += -1 if ends else 1
-                skipped = skipped if nested else ""
-                continue
-            if not (name in ("article", "main") and not ends and not depth):
-                if name in RAW and not ends:
-                    end = re.compile(f"</{name}", re.I).search(html, at)
-                    at = end.start() if end else len(html)
-                continue
-            skipped = ""  # an article begins: the element before it was never closed
-        if name in INLINE:
-            if ends or not BESIDE.search(found[3]):
+            if not skipped.ends_before(name, ends, beside):
+                if skipped.take(name, ends):
+                    skipped = None
                 continue
+            skipped = None
         if name == "br":
             held.append(" ")
             continue
         close()
         if ends:
             depth = max(0, depth - (name in ("article", "main")))
-        elif name in RAW:
-            end = re.compile(f"</{name}", re.I).search(html, at)
-            at = end.start() if end else len(html)
-        elif name not in VOID and (name in ASIDE and not (name == "header" and depth) or name not in ("article", "main", "body", "html") and BESIDE.search(found[3])):
-            skipped, nested = name, 1
+        elif name not in VOID and (beside or name in ASIDE and not (name == "header" and depth)):
+            skipped = Skipped(name, beside)
         elif name in ("article", "main"):
             depth, settled = depth + 1, True
     if not skipped:

@@ -200,6 +200,24 @@ def test_main_text_keeps_the_article_and_drops_shared_stretches(spark):
     assert all(got[k] == f"own{k} words{k} of page{k}" for k in range(3, 8))
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p class='promo'>buy now<p>Real text</article>", "Real text"),
+    ("<article><ul><li class='ad'>buy now<li>Real text</ul>more</article>", "Real text\nmore"),
+    ("<article><div><p class='ad'>buy now</div>Real text</article>", "Real text"),
+    ("<article><div class='ad'>buy<div>now</p></div><ul><li>or<li>later</ul></div>Real text</article>", "Real text"),
+    ("<div class='body no-ads'><article>Real text</article></div>", "Real text"),
+    ("<main><div class='layout with-sidebar'>Real text<div class='left sidebar-wide'>x</div></div></main>", "Real text"),
+    ("<main>Real text<article class='comment'>nice</article><section id='comments'><article>very</article></section></main>", "Real text"),
+    ("<article>Real text</article><div class='related'><article>teaser</article></div>", "Real text"),
+    ("<nav><a>Home</a><article>Real text</article>", "Real text"),
+    ("<article>the <a class='related'>linked words</a> here</article>", "the linked words here"),
+    ("<article>Real<script>'</article>'</script> text<noscript>x</noscript></article>", "Real\ntext"),
+    ("<article class='ad-free'>Real text<div class=site-footer>f</div></article>", "Real text"),
+])
+def test_markup_beside_the_text(html, text):
+    assert main_text.blocks_of(html) == (text.split("\n"), True)
+
+
 def test_shared_stretches_go_on_hosts_of_any_size(spark, monkeypatch):
     monkeypatch.setattr(main_text, "STREAM_WORDS", 1)  # hardly two pages are compared in one task
     menu = "<div>Home News About Us Contact Our Team Imprint And Privacy</div>"
