@@ -43,6 +43,9 @@ NAMES = {
 }
 
 
+TITLE_WORDS = 16  # a name so near to the start of a license text is its title
+
+
 @dataclass
 class Pattern:
     """A text to look for, as word hashes; ``once`` are its words that occur once, sorted, and ``once_at`` their places."""
@@ -186,12 +189,16 @@ def find_licenses(docs: DataFrame, texts: dict[str, str] | None = None, names: d
     Returns ``doc_id``, ``license`` (SPDX name), ``score`` (paired words over the length of
     the license or of the copy, whichever is longer), ``first_word`` and ``n_words``. Where
     several licenses fit a stretch, the one with most paired and fewest missing words counts.
+    A text under the title of a license that is known by name only is a copy of that one: the
+    AGPL differs from the GPL in few words but not in its title.
+    Null and empty texts have no licenses; repeated rows give theirs each time.
     texts, names: what to look for by license; by default the standard texts and NAMES.
     """
     wanted = patterns(standard_texts() if texts is None else texts, NAMES if names is None else names, min_score)
     vocabulary = np.unique(np.concatenate([np.zeros(1, np.uint64), *(p.words for p in wanted)]))
     known = [np.isin(np.append(vocabulary, np.uint64(0)), p.words) for p in wanted]
     places = [np.searchsorted(vocabulary, p.words) for p in wanted]
+    by_name_only = {p.license for p in wanted} - {p.license for p in wanted if p.min_score < 1}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.in_parts(batches):
@@ -207,14 +214,17 @@ def find_licenses(docs: DataFrame, texts: dict[str, str] | None = None, names: d
                     for i in range(np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, min(end, len(words)), "left")):
                         low = max(begin, starts[i])
                         for first, last, n, score in find_copies(words[low:min(end, starts[i + 1])], pattern):
-                            found.setdefault(i, []).append((2 * n - len(pattern.words), score, pattern.license, low + first, low + last))
+                            found.setdefault(i, []).append((2 * n - len(pattern.words), score, pattern.license, low + first, low + last, pattern.min_score < 1))
             rows = []
             for i, copies in found.items():
                 taken = np.zeros(starts[i + 1] - starts[i], bool)
-                for _, score, name, first, last in sorted(copies, reverse=True):
+                titles = {at: name for _, _, name, at, _, _ in copies if name in by_name_only}
+                for _, score, name, first, last, whole in sorted(copies, reverse=True):
                     here = slice(first - starts[i], last - starts[i])
                     if not taken[here].any():
                         taken[here] = True
+                        if whole:
+                            name = next((titles[at] for at in sorted(titles) if abs(at - first) < TITLE_WORDS), name)
                         rows.append((batch.column("doc_id")[i].as_py(), name, score, real[first] - texts.starts[i], real[last - 1] + 1 - real[first]))
             columns = zip(*rows) if rows else ([],) * 5
             kinds = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64())

@@ -268,12 +268,13 @@ def test_licenses_are_found_whole_edited_and_repeated(spark, docs):
         904: "Licensed under the Mozilla Public License, Version 2.0, or CC BY-NC 4.0.",
         905: "The license of this software lets any person use copies of it. " * 20,
         906: texts["GPL-3.0"],
+        907: filler + texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL").replace("GNU General", "GNU Affero General"),
     }
     rows = [(i, text, "en", "a", "") for i, text in bodies.items()]
     got = license_scan.find_licenses(docs.union(spark.createDataFrame(rows, DOCS))).collect()
     assert Counter((r.doc_id, r.license) for r in got) == Counter({
         (900, "MIT"): 1, (901, "MIT"): 1, (902, "ISC"): 1, (902, "BSD-2-Clause"): 2, (903, "MIT"): 2, (903, "Apache-2.0"): 1,
-        (904, "MPL-2.0"): 1, (904, "CC-BY-NC-4.0"): 1, (906, "GPL-3.0"): 1})
+        (904, "MPL-2.0"): 1, (904, "CC-BY-NC-4.0"): 1, (906, "GPL-3.0"): 1, (907, "AGPL-3.0"): 1})
     assert [(r.score, r.first_word, r.n_words) for r in got if r.doc_id == 900] == [(1.0, 1500, len(mit))]
     assert all(0.75 <= r.score < 1 for r in got if r.doc_id == 901)
 
