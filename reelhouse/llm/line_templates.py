@@ -33,18 +33,23 @@ def _masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", FIELD)).otherwise(line)
 
 
-def _masked_lines(docs: DataFrame) -> DataFrame:
-    """``doc``, and ``lines``: each line's masked text, empty for blank lines."""
-    lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.btrim(_masked(x), F.lit(BLANKS)))
-    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), lines.alias("lines"))
+def _n_tokens(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
 
 
-def _n_tokens() -> Column:
-    return F.length("line") - F.length(F.translate("line", " ", "")) + 1
+def _masked_lines(docs: DataFrame, out: Outputs) -> DataFrame:
+    """Every line of every document, masked once for all later steps.
 
-
-def _leaf() -> Column:
-    return F.xxhash64(_n_tokens(), F.substring_index("line", " ", LEADING))
+    Columns: ``holder`` (a number for each row of ``docs``), ``doc``, ``at``, ``line``
+    (empty for blank ones), ``line_hash``, ``tokens``, and ``leaf``, the line's place in the tree.
+    """
+    doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
+    numbered = docs.select(F.monotonically_increasing_id().alias("holder"), doc, F.split(F.coalesce("text", F.lit("")), "\n").alias("lines"))
+    lines = numbered.select("holder", "doc", F.posexplode("lines").alias("at", "line"))
+    lines = lines.withColumn("line", F.btrim(_masked(F.col("line")), F.lit(BLANKS)))
+    tokens = F.when(F.col("line") == "", 0).otherwise(_n_tokens(F.col("line")))
+    lines = lines.select("*", F.xxhash64("line").alias("line_hash"), tokens.alias("tokens"))
+    return out.write("lines", lines.select("*", F.xxhash64("tokens", F.substring_index("line", " ", LEADING)).alias("leaf")))
 
 
 def _own_templates(variants: DataFrame, votes: DataFrame, min_documents: int, agreement: float) -> DataFrame:
@@ -69,12 +74,17 @@ def recurring_lines(docs: DataFrame, min_documents: int = 4, agreement: float =
     template, and of the template that must not be fields.
     """
     out = Outputs(docs.sparkSession, "lines")
-    lines = _masked_lines(docs).withColumn("holder", F.monotonically_increasing_id()).select("holder", F.explode(F.array_distinct("lines")).alias("line")).where("line != ''")
-    counted = out.write("counted", lines.groupBy(F.xxhash64("line").alias("line_hash"), _leaf().alias("leaf")).agg(F.count("*").alias("documents")))
+    return _recurring(_masked_lines(docs, out), out, min_documents, agreement)
+
+
+def _recurring(lines: DataFrame, out: Outputs, min_documents: int, agreement: float) -> DataFrame:
+    lines = lines.where("tokens > 0")
+    held_once = lines.select("holder", "line_hash", "leaf").distinct()
+    counted = out.write("counted", held_once.groupBy("line_hash", "leaf").agg(F.count("*").alias("documents")))
     busy = counted.groupBy("leaf").agg(F.sum("documents").alias("leaf_documents"), F.count("*").alias("variants")).where((F.col("leaf_documents") >= min_documents) & (F.col("variants") > 1))
     busy = out.write("leaves", busy.select("leaf", "leaf_documents"))
 
-    held = out.write("held", lines.withColumn("leaf", _leaf()).join(busy, "leaf").withColumn("line_hash", F.xxhash64("line")))
+    held = out.write("held", lines.select("holder", "line", "line_hash", "leaf").join(busy, "leaf").dropDuplicates(["holder", "line_hash"]))
     variants = out.write("variants", held.groupBy("leaf", "leaf_documents", "line_hash", "line").agg(F.count("*").alias("documents")))
     votes = variants.select("leaf", "leaf_documents", "documents", F.posexplode(F.split("line", " ")).alias("at", "token")).groupBy("leaf", "leaf_documents", "at", "token").agg(F.sum("documents").alias("votes"))
     votes = out.write("votes", votes)
@@ -91,7 +101,11 @@ def recurring_lines(docs: DataFrame, min_documents: int = 4, agreement: float =
     spread = out.write("spread", spread.where(F.col("documents") >= min_documents))
     by_template = alike.join(spread, "template").select("line_hash", "template", "documents")
     alone = counted.where(F.col("documents") >= min_documents).select("line_hash", F.lit(None).cast("string").alias("template"), "documents")
-    return by_template.unionByName(alone).groupBy("line_hash").agg(F.max("template").alias("template"), F.max("documents").alias("documents"))
+    found = by_template.unionByName(alone).groupBy("line_hash").agg(F.max("template").alias("template"), F.max("documents").alias("documents"))
+    found = out.write("recurring", found)
+    for name in ("counted", "leaves", "held", "variants", "votes", "templates", "alike", "spread"):
+        out.remove(name)
+    return found
 
 
 def _near_duplicates_of(docs: DataFrame, suspects: DataFrame, out: Outputs) -> DataFrame:
@@ -118,6 +132,7 @@ def _near_duplicates_of(docs: DataFrame, suspects: DataFrame, out: Outputs) -> D
             yield batch.filter(pa.array([len(x) > 0 and 100 * n >= 75 * len(x) for x, n in zip(places, held)], pa.bool_()))
 
     linked = out.write("linked", near_duplicates.link_documents(out.write("partners", texts.mapInArrow(partners, "doc_id bigint, text string"))))
+    out.remove("partners")
     groups = linked.groupBy("component_id").count().where("count > 1")
     return linked.join(groups, "component_id").join(suspects, "doc_id", "left_semi").select(F.col("doc_id").alias("text_hash")).distinct()
 
@@ -131,15 +146,15 @@ def drop_recurring(docs: DataFrame, min_documents: int = 4, copy_share: float =
     Columns named like the two counts are replaced.
     """
     out = Outputs(docs.sparkSession, "lines")
-    recurring = out.write("recurring", recurring_lines(docs, min_documents).select("line_hash", F.lit(True).alias("recurs")))
-    placed = _masked_lines(docs).select("doc", F.posexplode("lines").alias("at", "line"))
-    placed = placed.select("doc", "at", F.xxhash64("line").alias("line_hash"), F.when(F.col("line") == "", 0).otherwise(_n_tokens()).alias("tokens"))
-    flagged = placed.join(recurring, "line_hash", "left").withColumn("recurs", F.coalesce("recurs", F.lit(False)))
+    placed = _masked_lines(docs, out)
+    recurring = _recurring(placed, out, min_documents, agreement=0.75).select("line_hash", F.lit(True).alias("recurs"))
+    flagged = placed.select("doc", "at", "line_hash", "tokens").join(recurring, "line_hash", "left").withColumn("recurs", F.coalesce("recurs", F.lit(False)))
     per_doc = flagged.groupBy("doc").agg(
         F.sort_array(F.collect_set(F.struct("at", "recurs"))).alias("lines"), F.sum("tokens").alias("tokens"), F.sum(F.when(F.col("recurs"), F.col("tokens")).otherwise(0)).alias("recurring_tokens"))
     hosts = per_doc.where("recurring_tokens > 0").select(
         F.col("doc.doc_id").alias("host_id"), F.col("doc.text_hash").alias("text_hash"), F.col("lines.recurs").alias("drop"), (F.col("recurring_tokens") >= copy_share * F.col("tokens")).alias("suspect"))
     hosts = out.write("hosts", hosts)
+    out.remove("lines")
     copies = out.write("copies", _near_duplicates_of(docs, hosts.where("suspect"), out))
     hosts = hosts.join(copies, "text_hash", "left_anti").withColumnRenamed("text_hash", "host_hash")
     rows = docs.select(F.struct("*").alias("doc")).join(hosts, F.col("doc.doc_id").eqNullSafe(F.col("host_id")) & (F.xxhash64("doc.text") == F.col("host_hash")), "left")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm import words as w
+from reelhouse.llm.affected_rows import split_rows
 from reelhouse.session import Outputs
 
 WIDTH = 5
@@ -91,9 +92,11 @@ def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
             yield pa.RecordBatch.from_arrays([pa.array(np.append(found[first[many]].view(np.int64), 0)), pa.array(np.append(counts[many], 0)), pa.array(np.append(np.zeros(many.sum(), np.int64), len(found)))], ["shingle", "documents", "of"])
 
     counted = docs.select("text").mapInArrow(repeated, "shingle bigint, documents bigint, of bigint").groupBy("shingle").agg(F.sum("documents").alias("documents"), F.sum("of").alias("of"))
-    counted = Outputs(docs.sparkSession, "near").write("common", counted)
+    out = Outputs(docs.sparkSession, "near")
+    counted = out.write("common", counted)
     documents, of = counted.agg(F.sum("documents"), F.sum("of")).first()
     top = w.most_frequent(counted.select("shingle", "documents"), "documents", COMMON)
+    out.remove("common")
     shingles, counts = top["shingle"].to_numpy(np.int64).view(np.uint64), top["documents"].to_numpy(np.int64)
     order = np.argsort(shingles)
     return shingles[order], counts[order], (documents or 0) / max(1, of or 0)
@@ -222,7 +225,9 @@ def connect(edges: DataFrame, out: Outputs, name: str) -> DataFrame:
         above = labels.select(F.col("node").alias("above"), F.col("component").alias("top"))
         moved = lower.join(above, F.col("component") == F.col("above")).select("node", F.least("component", "top").alias("component"), (F.least("component", "top") != F.col("old")).alias("moved"))
         labels = out.write(f"{name}-{step}", moved)
+        out.remove(f"{name}-{step - 1}")
         if not labels.where("moved").limit(1).count():
+            out.remove(f"{name}-edges")
             return labels.select("node", "component")
         labels = labels.drop("moved")
 
@@ -244,14 +249,14 @@ def _close(pairs: DataFrame, signatures: DataFrame, share: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", (F.col("a_size") + F.col("b_size")).alias("sizes"), "a_parity", "b_parity").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
-    """The pairs of sets whose Jaccard similarity reaches the limit, compared in full.
+def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarity: float, out: Outputs, name: str) -> DataFrame:
+    """Writes as ``name`` the pairs of sets whose Jaccard similarity reaches the limit, compared in full.
 
     Parity bits, a small part of a set's bytes, rule out most others first. Each set
     that is left is made again from one of its documents.
     """
     share = round(similarity * 100)
-    pairs = Outputs(docs.sparkSession, "near").write("close", _close(pairs, signatures, share))
+    pairs = out.write(f"{name}-close", _close(pairs, signatures, share))
 
     def remake(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in w.in_parts(batches):
@@ -269,12 +274,15 @@ def _similar(pairs: DataFrame, docs: DataFrame, signatures: DataFrame, similarit
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    holders = Outputs(docs.sparkSession, "near").write("holders", signatures.join(needed, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("holder")).select("holder").distinct())
+    holders = out.write(f"{name}-holders", signatures.join(needed, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("holder")).select("holder").distinct())
     if holders.count() <= SENT_IDS:  # else both sides are shuffled, whole texts included
         holders = F.broadcast(holders)
     found = docs.select("doc_id", "text").join(holders, F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").mapInArrow(remake, "set bigint, size bigint, shingles binary").dropDuplicates(["set"])
     side = lambda name: found.select(F.col("set").alias(name), F.col("size").alias(f"{name}_size"), F.col("shingles").alias(f"{name}_shingles"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_size", "b_size", "a_shingles", "b_shingles").mapInArrow(compare, "a bigint, b bigint")
+    links = out.write(name, pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_size", "b_size", "a_shingles", "b_shingles").mapInArrow(compare, "a bigint, b bigint"))
+    out.remove(f"{name}-close")
+    out.remove(f"{name}-holders")
+    return links
 
 
 def link_documents(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
@@ -287,26 +295,32 @@ def link_documents(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """
     spark = docs.sparkSession
     out = Outputs(spark, "near")
-    signatures = out.write("signatures", _signatures(docs, similarity))
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), signatures.rdd.getNumPartitions())
-    listed = signatures.select("set", "size", F.explode(F.arrays_zip("keys", "rooms")).alias("entry")).select("entry.keys", "entry.rooms", "size", "set").toDF("key", "room", "size", "set")
+    signed = out.write("signed", _signatures(docs, similarity))
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), signed.rdd.getNumPartitions())
+    listed = signed.select("set", "size", F.explode(F.arrays_zip("keys", "rooms")).alias("entry")).select("entry.keys", "entry.rooms", "size", "set").toDF("key", "room", "size", "set")
     entries = out.write("entries", _meet_first(listed, partitions))
+    signatures = out.write("signatures", signed.drop("keys", "rooms"))
+    out.remove("signed")
     met = out.write("met", entries.where("near is not null").select(F.least("near", "set").alias("a"), F.greatest("near", "set").alias("b")).distinct())
-    links = out.write("met-links", _similar(met, docs, signatures, similarity))
+    links = _similar(met, docs, signatures, similarity, out, "met-links")
     groups = connect(links, out, "met").withColumnRenamed("node", "set")
 
     # Lists that still hold several components, and a set that another of its size or more may resemble.
     placed = out.write("placed", entries.drop("near").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
+    out.remove("entries")
     lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.col("room") >= 2 * F.col("size")).alias("open"))
     apart = out.write("apart", placed.join(lists.where("low < high and open").select("key"), "key", "left_semi"))
+    out.remove("placed")
     larger = apart.select("key", *(F.col(c).alias(f"other_{c}") for c in ("room", "size", "set", "component")))
     fits = F.expr("(size < other_size or size = other_size and set < other_set) and size + other_size <= least(room, other_room) and component != other_component")
     pairs = apart.where("room >= 2 * size").join(larger, "key").where(fits).select(F.least("set", "other_set").alias("a"), F.greatest("set", "other_set").alias("b"))
     rest = out.write("rest", pairs.distinct().join(met, ["a", "b"], "left_anti"))
-    links = links.union(out.write("rest-links", _similar(rest, docs, signatures, similarity)))
+    out.remove("apart")
+    links = links.union(_similar(rest, docs, signatures, similarity, out, "rest-links"))
     groups = connect(links, out, "rest").withColumnRenamed("node", "set")
 
     grouped = out.write("grouped", signatures.select("doc_id", "set", "size").join(groups, "set", "left").withColumn("component", F.coalesce("component", "set")))
+    out.remove("signatures")
     first = out.write("first", grouped.where("size > 0").groupBy("component").agg(F.min("doc_id").alias("first_id")))
     named = grouped.join(first, "component", "left")
     return named.select("doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -319,9 +333,11 @@ def keep_one_of_each(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     different texts stay or go together.
     """
     out = Outputs(docs.sparkSession, "near")
-    linked = link_documents(docs, similarity)
-    kept = out.write("kept", linked.where((F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("rows")))
-    rows = docs.select(F.struct("*").alias("doc")).join(kept, F.col("doc.doc_id").eqNullSafe(F.col("kept_id")))
-    once = rows.where("rows = 1").select("doc.*")
-    repeated = rows.where("rows > 1").withColumn("text_hash", F.xxhash64("doc.text")).dropDuplicates(["kept_id", "text_hash"]).select("doc.*")
-    return once.unionByName(repeated)
+    stays = (F.col("n_shingles") == 0) | F.col("doc_id").eqNullSafe(F.col("component_id"))
+    per_id = link_documents(docs, similarity).groupBy(F.col("doc_id").alias("changed_id")).agg(F.count_if(stays).alias("rows"), F.count("*").alias("of"))
+    changed = out.write("changed", per_id.where("rows < of or of > 1").drop("of"))
+    alone, rows = split_rows(docs, F.xxhash64("doc_id"), F.xxhash64("changed_id"), changed)
+    rows = rows.join(changed, F.col("doc.doc_id").eqNullSafe(F.col("changed_id")), "left")
+    once = rows.where("rows is null or rows = 1").select("doc")
+    repeated = rows.where("rows > 1").withColumn("text_hash", F.xxhash64("doc.text")).dropDuplicates(["changed_id", "text_hash"]).select("doc")
+    return alone.unionByName(once).unionByName(repeated).select("doc.*")

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.llm.affected_rows import split_rows
 from reelhouse.session import Outputs
 
 BLANK = r"[\x20\x09-\x0D]+"
@@ -128,5 +129,17 @@ def judge(docs: DataFrame, reach: float = 5.0, min_documents: int = 100, text_ne
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with their own columns."""
-    return judge(docs).where("kept").select("doc.*")
+    """The documents that pass, with their own columns.
+
+    Texts are not written between the steps; only those of documents that may have failed are shuffled.
+    """
+    out = Outputs(docs.sparkSession, "quality")
+    text_hash = F.xxhash64("text")
+    judged = judge(docs.select("doc_id", "lang", "source", "text", text_hash.alias("text_hash")), text_needed=False)
+    key = ("doc_id", "lang", "source", "text_hash")
+    failed = out.write("failed", judged.where("not kept").select(*(F.col("doc")[c].alias(f"failed_{c}") for c in key)).distinct())
+    passed, doubtful = split_rows(docs, F.xxhash64("doc_id", text_hash), F.xxhash64("failed_doc_id", "failed_text_hash"), failed)
+    same = F.xxhash64("doc.text") == F.col("failed_text_hash")
+    for c in key[:3]:
+        same = same & F.col("doc")[c].eqNullSafe(F.col(f"failed_{c}"))
+    return passed.unionByName(doubtful.join(failed, same, "left_anti")).select("doc.*")
