@@ -12,8 +12,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from reelhouse.llm import (decontamination, language_model, license_scan, line_templates, main_text, near_duplicates,
+from reelhouse.llm import (affected_rows, decontamination, language_model, license_scan, line_templates, main_text, near_duplicates,
                            quality_rules, source_mix, token_count, web_archive, words)
 from reelhouse.session import Outputs, tune
 
@@ -112,7 +113,17 @@ def test_quality_counts_and_outliers(spark, docs):
     assert Counter(tuple(r)[:6] for r in judged) == Counter((i, *count(t)) for i, t in found(more))
     assert [r.kept for r in judged if r.doc_id == 900] == [False] and not any(r.kept and r.base_failed for r in judged)
     assert sum(r.kept for r in judged) >= 0.9 * sum(not r.base_failed for r in judged)
-    assert quality_rules.keep_good(more).columns == more.columns
+    good = quality_rules.keep_good(more)
+    assert good.columns == more.columns
+    assert Counter(good.collect()) == Counter(quality_rules.judge(more).where("kept").select("doc.*").collect())
+
+
+def test_rows_that_keys_may_concern_are_singled_out(spark):
+    rows = spark.createDataFrame([(k, "x") for k in range(200)] + [(None, "y"), (7, "x")], "doc_id bigint, bits string")
+    keys = spark.createDataFrame([(7,), (None,), (500,)], "id bigint")
+    others, concerned = affected_rows.split_rows(rows, F.xxhash64("doc_id"), F.xxhash64("id"), keys)
+    assert Counter(r.doc.doc_id for r in concerned.collect()) == {7: 2, None: 1} and others.count() == 199
+    assert affected_rows.split_rows(rows, F.xxhash64("doc_id"), F.xxhash64("id"), keys.where("false"))[0].count() == 202
 
 
 def shingles(text):
