@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from reelhouse import schemas
+from reelhouse import jobs, schemas
 from reelhouse.operators import ratings, requests, search_requests
 from reelhouse.session import Outputs
 from reelhouse.streaming import jobs as S
@@ -178,3 +178,23 @@ def test_cart_stream_equals_batch_across_restart(spark, tmp_path):
     batch = cart_requests.apply_cart_requests(frame(spark, "request_log", rows), members, baskets, lines, films)
     assert streamed == {tuple(r) for r in batch["basket_lines"].select("cart_id", "movie_id", "quantity").collect()}
     assert streamed == {(2, 11, 1)}
+
+
+def test_search_answers_are_spelled_out_only_when_read(spark, tmp_path, monkeypatch):
+    tables = {
+        "films": [film(i, title=f"Film {i}") for i in range(1, 41)], "film_cast": [(10, 1)], "performers": [(10, "Ana Ren")],
+        "request_log": [request(i, "search", "t", body={} if i % 2 else {"N": "7"}) for i in range(1, 201)],
+    }
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    written = {}
+
+    class Counted(Outputs):
+        def write(self, name, df):
+            written[name] = super().write(name, df)
+            return written[name]
+
+    monkeypatch.setattr(jobs, "Outputs", Counted)
+    answers = jobs.answer_search_requests(spark, str(tmp_path))
+    assert answers.count() == 100 * 40 + 100 * 7
+    assert sum(df.count() for df in written.values()) <= 40 + 200 + 2
