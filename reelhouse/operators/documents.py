@@ -193,7 +193,10 @@ def _library_after(decided: DataFrame, file_requests: DataFrame, library_files:
     )
     stored = library(library_files).select("owner_id", "name", F.lit(True).alias("stored"), F.col("visibility").alias("stored_visibility"), F.col("content").alias("stored_content"))
     files = stored.join(last, ["owner_id", "name"], "full").filter(F.coalesce("made", "stored", F.lit(False)))
-    return files.join(_written(file_requests), "written_at", "left").select(
+    # Files that no request wrote have keys of their own; with NULL as key, all of them would meet in one task.
+    content_key = F.coalesce(F.col("written_at").cast("string"), F.concat(F.lit("/"), "owner_id", F.lit("/"), "name"))
+    written = _written(file_requests).select(F.col("written_at").cast("string").alias("content_key"), "written")
+    return files.withColumn("content_key", content_key).join(written, "content_key", "left").select(
         "owner_id",
         "name",
         F.coalesce("shown_as", "stored_visibility").alias("visibility"),

@@ -112,3 +112,29 @@ def test_latest_value_comes_from_an_earlier_row(spark):
     rows = spark.createDataFrame([(1, "k", "a"), (2, "k", None), (9, "k", "b"), (17, "k", None), (18, "j", "c")], "seq bigint, key string, value string")
     got = history.with_latest(rows, ["key"], {"found": F.col("value")}, stretch_bits=2)
     assert {r.seq: r.found for r in got.collect()} == {1: None, 2: "a", 9: "a", 17: "b", 18: None}
+
+
+@pytest.fixture
+def plain_joins(spark):
+    """Joins by shuffle whose partitions stay as they are dealt."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def _most_in_a_task(library):
+    return library.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def _untouched(spark):
+    request = (1, T0, "create", "o", "new", signed("o"), None, "text", None, None)
+    return frame(spark, "file_requests", [request]), frame(spark, "library_files", [("o", f"f{i}", "public", "text") for i in range(160)])
+
+
+def test_replay_spreads_files_that_no_request_touches(spark, plain_joins):
+    found = documents.replay_file_log(*_untouched(spark), NS, lambda name, df: df)
+    assert _most_in_a_task(found["library_files"]) < 80
