@@ -138,3 +138,7 @@ def _untouched(spark):
 def test_replay_spreads_files_that_no_request_touches(spark, plain_joins):
     found = documents.replay_file_log(*_untouched(spark), NS, lambda name, df: df)
     assert _most_in_a_task(found["library_files"]) < 80
+
+
+def test_changes_spread_files_that_no_request_touches(spark, plain_joins):
+    assert _most_in_a_task(documents.apply_file_requests(*_untouched(spark), NS)["library_files"]) < 80
