@@ -197,8 +197,23 @@ def test_each_token_is_scored_once_and_groups_sum_to_one():
     texts = language_model.read(pa.array(["a b ab " * 60, None, "b"]), vocabulary)
     scores = language_model.Attention().score(texts)
     assert len(scores) == 184 and (scores < 0).all()
-    log = language_model.Attention().forward(np.zeros((2, language_model.WINDOW), np.int64))[0]
-    assert np.allclose(np.exp(log).sum(axis=2), 1, atol=1e-4)
+    model = language_model.Attention()
+    _, shares, total = model.logits(model.hidden(np.zeros((2, language_model.WINDOW), np.int64))[0])
+    assert np.allclose((shares / total).sum(axis=1), 1, atol=1e-4)
+
+
+def test_language_model_learns_from_whole_texts(spark):
+    """Two corpora with equal word counts and equal beginnings, made up for the test; only late in the texts do their words come in a different order."""
+    beginning = "one " * 1500
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        definition = file.read()
+
+    def score(tail):
+        rows = [(k, f"{beginning}{tail}") for k in range(12)] + [(99, "two six " * 8)]
+        scored = language_model.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), definition)
+        return scored.where("doc_id = 99").first().score
+
+    assert score("two six " * 500) > score("two " * 500 + "six " * 500) + 1
 
 
 def test_main_text_keeps_the_article_and_drops_shared_stretches(spark):
