@@ -251,6 +251,19 @@ def test_shared_stretches_go_on_hosts_of_any_size(spark, monkeypatch):
     assert got == {k: f"own{k} words{k} of page{k}" for k in range(5)}
 
 
+@pytest.mark.parametrize("stream_words", [1, 200_000])
+def test_notices_of_a_host_go_from_its_articles(spark, monkeypatch, stream_words):
+    """A notice in plain paragraphs of nearly all articles goes; what a few articles share, and copied articles, stay."""
+    monkeypatch.setattr(main_text, "STREAM_WORDS", stream_words)
+    notice = "<p>We would love</p><p>to send you our weekly letter with all the news</p>"
+    quote = "a line that some of the articles quote as a whole"
+    own = lambda k: " ".join(f"w{k}x{i}" for i in range(30))
+    page = lambda k: f"<article><p>{own(k)}</p>{f'<p>{quote}</p>' if k % 2 else ''}{notice if k else ''}</article>"
+    rows = [(k, f"http://b/{k}", page(k)) for k in range(12)] + [(20 + k, f"http://c/{k}", f"<article><p>{own(99)}</p></article>") for k in range(12)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {k: own(k) + (f"\n{quote}" if k % 2 else "") for k in range(12)} | {20 + k: own(99) for k in range(12)}
+
+
 def test_suffix_array_sorts_suffixes():
     tokens = np.random.default_rng(1).integers(0, 3, 200)
     assert list(main_text.suffix_array(tokens)) == sorted(range(200), key=lambda k: list(tokens[k:]))
