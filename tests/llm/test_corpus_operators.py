@@ -327,6 +327,14 @@ def test_recurring_lines_go_and_copies_stay_whole(spark, docs):
     assert line_templates.drop_recurring(docs).count() == docs.count()
 
 
+def test_blanks_around_a_line_do_not_matter(spark):
+    own = lambda k: " ".join(f"{x}{'abcdefghijkl'[k]}" for x in "own words of this text alone and no other".split())
+    blanks = [("", ""), (" ", ""), ("", "\r"), ("\t", "\x0b"), ("\x0c ", " \t")]
+    rows = [(k, f"{own(k)}\n{before}please write to us today{after}") for k, (before, after) in enumerate(blanks)]
+    got = {r.doc_id: r.text for r in line_templates.drop_recurring(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {k: own(k) for k in range(5)}
+
+
 def test_documents_of_recurring_lines_lose_them_unless_they_are_copies(spark):
     passage = " ".join(f"shared{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60))
     own = lambda k: " ".join(f"own{chr(97 + k)}{chr(97 + j)}" for j in range(19))
