@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -293,6 +294,26 @@ def test_edited_copy_is_found_by_any_run_it_keeps(spark, docs):
     assert {r.doc_id: r.score for r in decontamination.find_leaks(beside_a_copy, benchmark).collect()} == {700: 1.0, 701: 0.75}
 
 
+def test_documents_are_scanned_in_memory_for_a_part_of_them():
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "text": ["a b c d e f " * 50_000] * 60})  # 18 million words
+    bits = np.zeros(decontamination.BITMAP_BITS // 8, np.uint8)
+    tracemalloc.start()
+    try:
+        assert sum(map(len, decontamination.possible_passages([batch], bits))) == 0
+        assert tracemalloc.get_traced_memory()[1] < 400e6  # word arrays of all texts at once take 720 MB
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_passages_are_aligned_few_at_a_time():
+    lengths = np.array([10] * 700 + [decontamination.CELLS // 2] * 3 + [decontamination.CELLS * 2] + [20] * 5)
+    runs = list(decontamination.side_by_side(lengths))
+    assert [i for r in runs for i in range(r.start, r.stop)] == list(range(len(lengths)))
+    for r in runs:
+        size = r.stop - r.start
+        assert size == 1 or size <= decontamination.PAIRS and size * lengths[r].max() <= decontamination.CELLS
+
+
 def test_licenses_are_found_whole_edited_and_repeated(spark, docs):
     texts = license_scan.standard_texts()
     mit = texts["MIT"].split()
