@@ -113,3 +113,25 @@ def test_tab_separated_round_trip_is_exact(spark, tmp_path):
     tsv.write_libraries(df, path)
     back = tsv.read_libraries(spark, path)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_many_small_libraries_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    # Made-up text; one document is longer than what is read at once, with quotes and line ends all over.
+    rows = [(f"o{i}", "a", None, f"text {i}") for i in range(99)] + [("long", "b", "", 'x"\n\t""y\r\n' * 20_000)]
+    path = str(tmp_path / "libraries")
+    tsv.write_libraries(frame(spark, "library_files", rows).coalesce(1), path)
+    listing = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, group_bytes = spark.conf.get(listing), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # a group for every file
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        back = tsv.read_libraries(spark, path)
+        status = spark.sparkContext.statusTracker()
+        stages = [s for j in status.getJobIdsForGroup("listing") for s in status.getJobInfo(j).stageIds]
+        assert [status.getStageInfo(s).numTasks for s in stages] == [8]
+        assert back.rdd.getNumPartitions() == 12
+        assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", group_bytes)
+    assert spark.conf.get(listing) == before
