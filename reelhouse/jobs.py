cart_add_once: attribute requests once and shuffle them less

Symptom: The job shuffled 308 MB for 70 MB of tables, and worked everything out twice.
Evidence: The plan for the cart lines and the plan for the answers each dropped repeats, looked up members and carts and found the first additions on their own. Requests were shuffled by member only to learn the cart, and twice more by cart and film.
Fix: The attributed requests and the answers are written once and read by the later steps. Carts are joined to members before they meet the requests, which cart_line_lookup and apply_cart_requests gain from too. The first addition of each line is found by its seq, so requests move once more by that narrow key, and a busy cart or film can't fill one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 552 -> 284 s, shuffle 3.03 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.65 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 224 -> 218 MB; at 6 GB of input CPU 1761 -> 874 s, shuffle 18.89 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 5.32 -> 3.90 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 1007 -> 772 MB; with hot keys, at 1 GB of input CPU 510 -> 350 s, shuffle 2.94 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.65 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 224 -> 218 MB.

@@ -251,15 +251,18 @@ def _publish(
     result_key: str = "result",
     out: Outputs | None = None,
 ) -> DataFrame:
-    """Write every changed table, its columns in their declared order, and the result to one fresh folder; return the result."""
+    """Write every changed table, its columns in their declared order, and the result to one fresh folder; return the result.
+
+    What the job has written to ``out`` under the same name already is not written again.
+    """
     out = out or Outputs(spark, job)
     for name, df in changed.items():
-        if name == result_key:
+        if name == result_key or name in out.written:
             continue
         if name in schemas.TABLES:
             df = df.select(*schemas.TABLES[name].names)
         out.write(name, df)
-    return out.write(result_key, changed[result_key])
+    return changed[result_key] if result_key in out.written else out.write(result_key, changed[result_key])
 
 
 def cart_line_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -273,11 +276,9 @@ def cart_add_once(spark: SparkSession, root: str) -> DataFrame:
     from reelhouse.operators import cart_requests
 
     s = _store(spark, root)
-    return _publish(
-        spark,
-        "cart_add_once",
-        cart_requests.cart_add_once(s.request_log, s.members, s.baskets, s.basket_lines),
-    )
+    out = Outputs(spark, "cart_add_once")
+    changed = cart_requests.cart_add_once(s.request_log, s.members, s.baskets, s.basket_lines, persist=out.write)
+    return _publish(spark, "cart_add_once", changed, out=out)
 
 
 def apply_cart_requests(spark: SparkSession, root: str) -> DataFrame:

@@ -64,16 +64,19 @@ def token_owners(members: DataFrame) -> DataFrame:
     )
 
 
-def attribute(requests: DataFrame, members: DataFrame) -> DataFrame:
+def attribute(requests: DataFrame, members: DataFrame, details: DataFrame | None = None) -> DataFrame:
     """Add ``user_id`` and ``is_admin`` of the member who sent each request.
 
+    ``details`` has one row per ``user_id``, whose other columns are added too. They meet the
+    members first, so the requests, which are many more, are shuffled once for both.
+
     Requests are skewed by sender: one reseller sends a large share, and many have no
     token. Adaptive execution measures the partitions of this join and splits those that
     a busy sender fills into as many tasks as their size asks for, copying the sender's one row.
     """
+    owners = token_owners(members) if details is None else token_owners(members).join(details, "user_id", "left")
     # The key is computed anew, as only sides that were shuffled for the join itself are split.
-    owners = token_owners(members).withColumn("token", F.concat("token", F.lit("")))
-    return requests.join(owners, "token", "left")
+    return requests.join(owners.withColumn("token", F.concat("token", F.lit(""))), "token", "left")
 
 
 def is_authorised_admin() -> Column:

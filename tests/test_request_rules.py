@@ -41,6 +41,21 @@ def test_requests_without_a_film_get_the_same_answer_whatever_the_chunk_size(spa
     assert once[9] == "OK" and once[11] == "CONFLICT" and once[1] == "CONFLICT"
 
 
+def test_a_film_is_added_to_a_cart_once_whatever_else_the_log_holds(spark):
+    members = frame(spark, "members", [member("u", "t"), member("u2", "t"), member("v", "s"), member("w", "x", active=False)])
+    baskets, lines = frame(spark, "baskets", [(1, "u", None), (2, "u", None), (3, "u2", None)]), frame(spark, "basket_lines", [(2, 10, 5), (1, 11, 1)])
+    sent = [("t", 10), ("t", 11), ("t", 11), ("t", None), ("t", None), ("s", 10), (None, 10), ("T", 10), ("x", 10)]
+    rows = [request(k, "cart_add", token, movie_id=movie) for k, (token, movie) in enumerate(sent)]
+    written = []
+    changed = cart_add_once(frame(spark, "request_log", rows + rows[1:5]), members, baskets, lines, persist=lambda name, df: written.append(name) or df)
+    assert written == ["requests", "result"]
+    assert sorted(map(tuple, changed["result"].collect())) == [
+        (0, 2, 10, "CONFLICT"), (1, 2, 11, "OK"), (2, 2, 11, "CONFLICT"), (3, 2, None, "OK"), (4, 2, None, "CONFLICT"),
+        (5, None, 10, "NOT_FOUND"), (6, None, 10, "USER_NOT_FOUND"), (7, None, 10, "USER_NOT_FOUND"), (8, None, 10, "USER_NOT_FOUND"),
+    ]
+    assert sorted(map(tuple, changed["basket_lines"].collect()), key=str) == [(1, 11, 1), (2, 10, 5), (2, 11, 1), (2, None, 1)]
+
+
 def test_purge_rates_withdrawn_films_again(spark):
     members = frame(spark, "members", [member("u", "t"), member("v", "s")])
     films = frame(spark, "films", [film(10, available=False, rating="5.00", votes=2)])
