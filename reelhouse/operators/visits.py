@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.functions import ids
@@ -11,16 +11,15 @@ from reelhouse.operators.requests import CART_ACTIONS, attribute, distinct_reque
 PAUSE_MINUTES = 30
 
 
-def _joined(pieces: DataFrame, keys: list[str]) -> DataFrame:
-    """Join pieces of visits (started_at, ended_at and counts) that no pause separates, within each key."""
-    in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
-    pause = F.col("started_at") > F.lag("ended_at").over(in_order) + F.expr(f"INTERVAL {PAUSE_MINUTES} MINUTES")
+def _joined(pieces: DataFrame, keys: list[str], start: str, end: str, counts: dict[str, Column]) -> DataFrame:
+    """Join pieces of visits (from ``start`` to ``end``) that no pause separates, within each key, with the sums ``counts``."""
+    in_order = Window.partitionBy(*keys).orderBy(*dict.fromkeys((start, end)))
+    pause = F.col(start) > F.lag(end).over(in_order) + F.expr(f"INTERVAL {PAUSE_MINUTES} MINUTES")
     numbered = pieces.withColumn("_new", F.coalesce(pause, F.lit(True)).cast("int")).withColumn(
         "_visit", F.sum("_new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    counts = [c for c in pieces.columns if c not in (*keys, "started_at", "ended_at")]
     return numbered.groupBy(*keys, "_visit").agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), *[F.sum(c).alias(c) for c in counts]
+        F.min(start).alias("started_at"), F.max(end).alias("ended_at"), *[F.sum(n).alias(c) for c, n in counts.items()]
     ).drop("_visit")
 
 
@@ -33,18 +32,19 @@ def shopping_visits(log: DataFrame, members: DataFrame) -> DataFrame:
     many requests is spread over tasks and leaves two rows an hour at most to be joined across hours.
     """
     is_a = lambda *actions: F.col("action").isin(*actions).cast("bigint")
+    # Requests are shuffled with their action alone; it turns into numbers where they are added up.
     requests = attribute(distinct_requests(log), members).filter(F.col("user_id").isNotNull()).select(
-        "user_id",
-        F.floor(ids.epoch_seconds(F.col("ts")) / 3600).alias("hour"),
-        F.col("ts").alias("started_at"),
-        F.col("ts").alias("ended_at"),
-        F.lit(1).cast("bigint").alias("requests"),
-        is_a("search").alias("searches"),
-        is_a("cart_add").alias("cart_adds"),
-        is_a("checkout").alias("checkouts"),
-        is_a(*CART_ACTIONS).alias("cart_changes"),
+        "user_id", F.floor(ids.epoch_seconds(F.col("ts")) / 3600).alias("hour"), "ts", "action"
     )
-    visits = _joined(_joined(requests, ["user_id", "hour"]).drop("hour"), ["user_id"])
+    counts = {
+        "requests": F.lit(1).cast("bigint"),
+        "searches": is_a("search"),
+        "cart_adds": is_a("cart_add"),
+        "checkouts": is_a("checkout"),
+        "cart_changes": is_a(*CART_ACTIONS),
+    }
+    by_hour = _joined(requests, ["user_id", "hour"], "ts", "ts", counts).drop("hour")
+    visits = _joined(by_hour, ["user_id"], "started_at", "ended_at", {c: F.col(c) for c in counts})
     stage = (
         F.when(F.col("checkouts") > 0, "checkout").when(F.col("cart_changes") > 0, "cart").when(F.col("searches") > 0, "search").otherwise("other")
     )

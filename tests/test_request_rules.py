@@ -12,6 +12,7 @@ from reelhouse.operators.cart_requests import apply_cart_requests, cart_add_once
 from reelhouse.operators.deletion import purge_members
 from reelhouse.operators.orders import orders_as_json
 from reelhouse.operators.requests import attribute
+from reelhouse.operators.visits import shopping_visits
 from tests.helpers import T0, film, frame, member, request
 
 
@@ -56,6 +57,13 @@ def test_a_film_is_added_to_a_cart_once_whatever_else_the_log_holds(spark):
     assert sorted(map(tuple, changed["basket_lines"].collect()), key=str) == [(1, 11, 1), (2, 10, 5), (2, 11, 1), (2, None, 1)]
 
 
+def test_visits_keep_requests_without_an_action_and_count_repeats_once(spark):
+    members = frame(spark, "members", [member("u", "t"), member("v", "s")])
+    rows = [request(1, "search", "t"), request(2, "cart_remove", "t", minutes=29), request(3, None, "t", minutes=70), request(4, "search", "T"), request(5, "checkout", None)]
+    visits = shopping_visits(frame(spark, "request_log", rows + rows[:3]), members).orderBy("started_at").collect()
+    assert [tuple(v) for v in visits] == [("u", rows[0][1], rows[1][1], 2, 1, 0, 0, "cart"), ("u", rows[2][1], rows[2][1], 1, None, None, None, "other")]
+
+
 def test_purge_rates_withdrawn_films_again(spark):
     members = frame(spark, "members", [member("u", "t"), member("v", "s")])
     films = frame(spark, "films", [film(10, available=False, rating="5.00", votes=2)])
